@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaignlens.plans import reports
-from campaignlens.sources import listings
-from campaignlens.sources.tables import read_table
+from campaignlens import schemas
+from campaignlens.operators import flatten
+from campaignlens.plans import export, ingest, refresh, reports
+from campaignlens.session import new_run_dir
+from campaignlens.sources import listings, responses, sinks
+from campaignlens.sources.tables import read_campaigns, read_events, read_table
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +71,135 @@ def orphan_event_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFram
     elements = listings.campaign_elements(read_table(spark, tables_dir, "campaign_pages"),
                                           "id", "status")
     return reports.orphan_event_campaigns(_events(spark, tables_dir), elements)
+
+
+# Export and ingest ----------------------------------------------------------
+
+def _pages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def scan_contact_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.scan_contact_ids(_pages(spark, tables_dir, "contact_pages"))
+
+
+def scan_sent_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.scan_sent_campaigns(_pages(spark, tables_dir, "campaign_pages"))
+
+
+def plan_stat_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.plan_stat_requests(_pages(spark, tables_dir, "contact_pages"),
+                                     read_table(spark, tables_dir, "fetch_periods"))
+
+
+def missing_stat_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.missing_stat_requests(_pages(spark, tables_dir, "contact_pages"),
+                                        read_table(spark, tables_dir, "fetch_periods"),
+                                        read_table(spark, tables_dir, "stat_responses"))
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stat_responses")
+
+
+def decode_stat_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded responses, staged as Parquet in the work folder and read back.
+
+    Staging the decoded rows (never the raw bodies, which hold IP addresses)
+    lets later checks and writes reuse them without parsing again.
+    """
+    run = new_run_dir(spark, "decode_stat_responses")
+    return sinks.stage(ingest.decode_stat_responses(_responses(spark, tables_dir)),
+                       f"{run}/decoded")
+
+
+def error_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.error_responses(_responses(spark, tables_dir))
+
+
+def flatten_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.flatten_deliveries(_responses(spark, tables_dir))
+
+
+def flatten_opens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.flatten_opens(_responses(spark, tables_dir))
+
+
+def flatten_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.flatten_clicks(_responses(spark, tables_dir))
+
+
+def events_by_period_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.events_by_period_type(_responses(spark, tables_dir))
+
+
+def events_outside_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.events_outside_period(_responses(spark, tables_dir))
+
+
+def required_null_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export.required_null_report(_responses(spark, tables_dir),
+                                       _pages(spark, tables_dir, "campaign_pages"))
+
+
+def normalize_stored_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.normalize_stored_events(_events(spark, tables_dir))
+
+
+def export_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the events table into a fresh folder and read back what was written."""
+    run = new_run_dir(spark, "export_events")
+    result = export.export_events(_responses(spark, tables_dir), f"{run}/events",
+                                  f"{run}/_staging/events")
+    if not result.written:
+        return spark.createDataFrame([], schemas.EVENTS)
+    return read_events(spark, f"{run}/events")
+
+
+def export_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "export_campaigns")
+    result = export.export_campaigns(_pages(spark, tables_dir, "campaign_pages"),
+                                     f"{run}/campaigns", f"{run}/_staging/campaigns")
+    if not result.written:
+        return spark.createDataFrame([], schemas.CAMPAIGNS)
+    return read_campaigns(spark, f"{run}/campaigns")
+
+
+def export_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "export_refresh")
+    return export.export_refresh(spark, _responses(spark, tables_dir),
+                                 _pages(spark, tables_dir, "campaign_pages"),
+                                 f"{run}/events", f"{run}/campaigns", f"{run}/_staging")
+
+
+def fresh_monthly_opens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export both tables, then compute monthly opens on what was written."""
+    run = new_run_dir(spark, "fresh_monthly_opens")
+    export.export_refresh(spark, _responses(spark, tables_dir),
+                          _pages(spark, tables_dir, "campaign_pages"),
+                          f"{run}/events", f"{run}/campaigns", f"{run}/_staging")
+    events = read_events(spark, f"{run}/events") if sinks.path_exists(
+        spark, f"{run}/events") else spark.createDataFrame([], schemas.EVENTS)
+    campaigns = read_campaigns(spark, f"{run}/campaigns") if sinks.path_exists(
+        spark, f"{run}/campaigns") else spark.createDataFrame([], schemas.CAMPAIGNS)
+    return reports.monthly_opens(events, campaigns)
+
+
+def report_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "report_refresh")
+    return refresh.report_refresh(spark, _events(spark, tables_dir),
+                                  _campaigns(spark, tables_dir), f"{run}/reports")
+
+
+def merge_latest_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "merge_latest_responses")
+    export.merge_latest_responses(spark, _responses(spark, tables_dir), f"{run}/events",
+                                  f"{run}/_staging")
+    return export.read_request_events(spark, f"{run}/events")
+
+
+def merge_latest_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "merge_latest_campaigns")
+    export.merge_latest_campaigns(spark, _pages(spark, tables_dir, "campaign_pages"),
+                                  f"{run}/campaigns", f"{run}/_staging")
+    return read_campaigns(spark, f"{run}/campaigns")

@@ -51,3 +51,31 @@ SENT_CAMPAIGNS = (
     "FROM (SELECT unnest(campaigns) AS c FROM campaign_pages) AS u "
     "WHERE c.status = 'sent'"
 )
+
+BODY_STRUCTURE = (
+    '{"delivered":[{"campaignId":"BIGINT","eventTime":"VARCHAR"}],'
+    '"opened":[{"campaignId":"BIGINT","count":"BIGINT","eventTime":"VARCHAR"}],'
+    '"clicked":[{"campaignId":"BIGINT","links":[{"count":"BIGINT","eventTime":"VARCHAR",'
+    '"url":"VARCHAR"}]}]}'
+)
+
+DECODED = (
+    "SELECT contactId, startDate, endDate, fetched_at, "
+    f"json_transform(body, '{BODY_STRUCTURE}') AS j FROM stat_responses"
+)
+
+# Flattened and normalised events of every response, tagged with the request.
+EXPORT_EVENTS = f"""
+SELECT contactId, startDate, endDate, x.campaignId AS campaignId, CAST(NULL AS BIGINT) AS count,
+       x.eventTime AS time, CAST(NULL AS VARCHAR) AS link, 'delivered' AS type
+FROM (SELECT *, unnest(j.delivered) AS x FROM ({DECODED}) d0) d1
+UNION ALL
+SELECT contactId, startDate, endDate, x.campaignId, nullif(x.count, 0), x.eventTime,
+       CAST(NULL AS VARCHAR), 'opened'
+FROM (SELECT *, unnest(j.opened) AS x FROM ({DECODED}) d0) d1
+UNION ALL
+SELECT contactId, startDate, endDate, cid, nullif(l.count, 0), l.eventTime, nullif(l.url, ''),
+       'clicked'
+FROM (SELECT contactId, startDate, endDate, x.campaignId AS cid, unnest(x.links) AS l
+      FROM (SELECT *, unnest(j.clicked) AS x FROM ({DECODED}) d0) d1) d2
+"""
