@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens import schemas
 from campaignlens.operators import flatten
-from campaignlens.plans import export, ingest, refresh, reports
+from campaignlens.plans import (
+    approx,
+    contacts,
+    engagement,
+    export,
+    ingest,
+    quality,
+    refresh,
+    reports,
+    timing,
+)
 from campaignlens.session import new_run_dir
 from campaignlens.sources import listings, responses, sinks
 from campaignlens.sources.tables import read_campaigns, read_events, read_table
@@ -203,3 +213,141 @@ def merge_latest_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFram
     export.merge_latest_campaigns(spark, _pages(spark, tables_dir, "campaign_pages"),
                                   f"{run}/campaigns", f"{run}/_staging")
     return read_campaigns(spark, f"{run}/campaigns")
+
+
+# Analytics ------------------------------------------------------------------
+
+def campaign_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.campaign_engagement(_events(spark, tables_dir),
+                                          _campaigns(spark, tables_dir))
+
+
+def link_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.link_clicks(_events(spark, tables_dir))
+
+
+def top_links_per_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.top_links_per_campaign(_events(spark, tables_dir))
+
+
+def click_hosts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.click_hosts(_events(spark, tables_dir))
+
+
+def frequent_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.frequent_links(_events(spark, tables_dir))
+
+
+def contact_activity_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.contact_activity_summary(_events(spark, tables_dir))
+
+
+def inactive_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.inactive_contacts(_events(spark, tables_dir))
+
+
+def unreached_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.unreached_contacts(_pages(spark, tables_dir, "contact_pages"),
+                                       _events(spark, tables_dir))
+
+
+def unlisted_active_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.unlisted_active_contacts(_pages(spark, tables_dir, "contact_pages"),
+                                             _events(spark, tables_dir))
+
+
+def clicks_without_open_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.clicks_without_open(_events(spark, tables_dir))
+
+
+def opens_without_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.opens_without_delivery(_events(spark, tables_dir))
+
+
+def heavy_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.heavy_contacts(_events(spark, tables_dir))
+
+
+def blacklisted_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.blacklisted_deliveries(_pages(spark, tables_dir, "contact_pages"),
+                                           _events(spark, tables_dir))
+
+
+def opens_per_contact_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.opens_per_contact_histogram(_events(spark, tables_dir))
+
+
+def city_mailings_without_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contacts.city_mailings_without_city(_events(spark, tables_dir),
+                                               _pages(spark, tables_dir, "campaign_pages"),
+                                               _pages(spark, tables_dir, "contact_pages"))
+
+
+def duplicate_event_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_event_rows(_events(spark, tables_dir))
+
+
+def unparsable_event_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rows with invalid times into the work folder, then report on them."""
+    run = new_run_dir(spark, "unparsable_event_times")
+    quality.quarantine_invalid_times(_events(spark, tables_dir), f"{run}/quarantine")
+    return quality.unparsable_event_times(read_events(spark, f"{run}/quarantine"))
+
+
+def repeated_contact_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_contact_listings(_pages(spark, tables_dir, "contact_pages"))
+
+
+def repeated_campaign_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_campaign_listings(_pages(spark, tables_dir, "campaign_pages"))
+
+
+def listing_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.listing_consistency(_pages(spark, tables_dir, "contact_pages"),
+                                       _pages(spark, tables_dir, "campaign_pages"))
+
+
+def subject_markers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.subject_markers(_pages(spark, tables_dir, "campaign_pages"))
+
+
+def first_open_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.first_open_delay(_events(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def approx_open_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.approx_open_delay_quantiles(_events(spark, tables_dir),
+                                              _campaigns(spark, tables_dir))
+
+
+def open_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.open_hour_profile(_events(spark, tables_dir))
+
+
+def best_open_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.best_open_hour(_events(spark, tables_dir))
+
+
+def rolling_active_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.rolling_active_contacts(spark, _events(spark, tables_dir))
+
+
+def longest_open_streak_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.longest_open_streak(_events(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def first_open_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.first_open_cohorts(_events(spark, tables_dir))
+
+
+def reactivated_contacts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.reactivated_contacts(_events(spark, tables_dir))
+
+
+def approx_delivered_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_delivered_reach(_events(spark, tables_dir),
+                                         _campaigns(spark, tables_dir))
+
+
+def approx_campaign_openers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_campaign_openers(_events(spark, tables_dir))
