@@ -1,31 +1,32 @@
-"""Strict ISO-8601 time parsing as column expressions.
+"""Strict ISO-8601 parsing as column expressions.
 
 Times arrive as text, the way the API wrote them: ``2022-03-10T09:00:00.000+01:00``,
 ``...Z``, without a fraction, rarely without a zone, or as a bare date.  The
 reports need the UTC instant, date, month or hour of such text, and the result
-must not depend on the session time zone.  Spark's timestamp parsing applies
-the session zone to text without an offset and accepts looser forms, so the
-instant is computed here with integer arithmetic instead:
+must not depend on the session time zone.  The rules:
 
-* the text must match ``YYYY-MM-DD`` optionally followed by ``THH:MM:SS``, an
-  optional fraction of 1 to 9 digits and an optional zone ``Z`` or ``+HH:MM`` /
-  ``-HH:MM``, and name a real calendar date with hours 00-23;
+* the text must be ``YYYY-MM-DD``, optionally followed by ``THH:MM:SS``, an
+  optional fraction of 1 to 9 digits and an optional zone ``Z`` or
+  ``+HH:MM`` / ``-HH:MM`` (at most 18:00), and name a real calendar date
+  with hours 00-23;
 * text without a zone is UTC, a bare date is midnight UTC;
 * anything else gives null.
 
-Everything stays a built-in expression, so it is code-generated and runs on
-the executors.
+Validation is one regular expression (ranges included) plus a calendar check
+that only matters for days 29 to 31.  The instant of valid text comes from Spark's own timestamp
+cast after a zone is made explicit, so the session time zone never applies.
+Everything stays a built-in expression, code-generated on the executors.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}"
-    r"(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+    r"(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
+    r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?$"
 )
 
-_NANOS_PER_SECOND = 1_000_000_000
 _SECONDS_PER_DAY = 86_400
 
 
@@ -33,69 +34,51 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int(text: Column) -> Column:
-    return text.try_cast("int")
+def is_iso_time(c) -> Column:
+    """True when the text is a valid ISO-8601 date or date-time (see module doc)."""
+    text = _col(c)
+    real_day = ((F.substring(text, 9, 2) <= F.lit("28"))
+                | F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd").isNotNull())
+    return F.coalesce(text.rlike(ISO_TIME_PATTERN) & real_day, F.lit(False))
 
 
-def _components(text: Column):
-    """Date, clock fields, zone sign and offset of text known to match the pattern."""
-    date = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
-    has_clock = F.length(text) > 10
-    hh = F.when(has_clock, _int(F.substring(text, 12, 2))).otherwise(F.lit(0))
-    mi = F.when(has_clock, _int(F.substring(text, 15, 2))).otherwise(F.lit(0))
-    ss = F.when(has_clock, _int(F.substring(text, 18, 2))).otherwise(F.lit(0))
-    fraction = F.regexp_extract(text, r"^.{19}\.(\d{1,9})", 1)
-    zone = F.regexp_extract(text, r"([+-]\d{2}:\d{2})$", 1)
-    has_offset = zone != F.lit("")
-    oh = F.when(has_offset, _int(F.substring(zone, 2, 2))).otherwise(F.lit(0))
-    om = F.when(has_offset, _int(F.substring(zone, 5, 2))).otherwise(F.lit(0))
-    sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    return date, hh, mi, ss, fraction, sign, oh, om
+def _with_zone(text: Column) -> Column:
+    """The text with an explicit UTC zone when it has none."""
+    n = F.length(text)
+    zoned = text.endswith("Z") | ((n > 19) & F.substring(text, -6, 1).isin("+", "-"))
+    return (F.when(n == 10, F.concat(text, F.lit("T00:00:00Z")))
+            .when(zoned, text)
+            .otherwise(F.concat(text, F.lit("Z"))))
 
 
-def is_iso_time(c) -> Column:
-    """True when the text is a valid ISO-8601 date or date-time (see module doc)."""
+def utc_instant(c) -> Column:
+    """The instant of valid text as a TIMESTAMP (microseconds), or null."""
     text = _col(c)
-    date, hh, mi, ss, _, _, oh, om = _components(text)
-    valid = (
-        text.rlike(ISO_TIME_PATTERN)
-        & date.isNotNull()
-        & (hh <= 23)
-        & (mi <= 59)
-        & (ss <= 59)
-        & (oh <= 23)
-        & (om <= 59)
-    )
-    return F.coalesce(valid, F.lit(False))
+    return F.when(is_iso_time(text), F.try_to_timestamp(_with_zone(text)))
+
+
+def epoch_micros(c) -> Column:
+    """UTC microseconds since 1970-01-01 of valid text (sub-microsecond digits dropped)."""
+    return F.unix_micros(utc_instant(c))
 
 
 def epoch_seconds(c) -> Column:
-    """Whole UTC seconds since 1970-01-01 of the text (fraction dropped), or null."""
-    text = _col(c)
-    date, hh, mi, ss, _, sign, oh, om = _components(text)
-    seconds = (
-        F.unix_date(date).cast("long") * _SECONDS_PER_DAY
-        + hh * 3600 + mi * 60 + ss
-        - sign * (oh * 3600 + om * 60)
-    )
-    return F.when(is_iso_time(text), seconds.cast("long"))
+    """Whole UTC seconds since 1970-01-01 of valid text (floor), or null."""
+    return F.unix_seconds(utc_instant(c))
 
 
 def epoch_nanos(c) -> Column:
-    """UTC nanoseconds since 1970-01-01 of the text, exact for 9-digit fractions, or null."""
+    """UTC nanoseconds since 1970-01-01 of valid text, exact for 9-digit fractions."""
     text = _col(c)
     fraction = F.regexp_extract(text, r"^.{19}\.(\d{1,9})", 1)
-    nanos = F.rpad(fraction, 9, "0").try_cast("long")
-    return epoch_seconds(text) * _NANOS_PER_SECOND + nanos
-
-
-def _utc_day_number(text: Column) -> Column:
-    return F.floor(epoch_seconds(text) / F.lit(_SECONDS_PER_DAY)).cast("int")
+    sub_micro = F.substring(F.rpad(fraction, 9, "0"), 7, 3).try_cast("long")
+    return epoch_micros(text) * 1000 + F.coalesce(sub_micro, F.lit(0))
 
 
 def utc_date(c) -> Column:
     """UTC calendar date of the text, or null."""
-    return F.date_from_unix_date(_utc_day_number(_col(c)))
+    day = F.floor(epoch_seconds(c) / F.lit(_SECONDS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(day)
 
 
 def utc_month(c) -> Column:
@@ -109,5 +92,5 @@ def utc_month(c) -> Column:
 
 def utc_hour(c) -> Column:
     """UTC hour of day (0 to 23) of the text, or null."""
-    seconds = epoch_seconds(_col(c))
-    return F.floor(F.pmod(seconds, F.lit(_SECONDS_PER_DAY)) / F.lit(3600)).cast("int")
+    seconds_of_day = F.pmod(epoch_seconds(c), F.lit(_SECONDS_PER_DAY))
+    return F.floor(seconds_of_day / F.lit(3600)).cast("int")

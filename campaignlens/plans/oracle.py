@@ -7,7 +7,9 @@ the strict ISO-8601 time text, its UTC instant, and the mailing type.
 """
 
 ISO_TIME_REGEX = (
-    r"\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?"
+    r"\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
+    r"(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
+    r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?"
 )
 
 
@@ -16,8 +18,6 @@ def utc_timestamp(x: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({x}, '{ISO_TIME_REGEX}') "
         f"AND TRY_CAST(substr({x}, 1, 10) AS DATE) IS NOT NULL "
-        f"AND (length({x}) = 10 OR (substr({x}, 12, 2)::INT <= 23 "
-        f"AND substr({x}, 15, 2)::INT <= 59 AND substr({x}, 18, 2)::INT <= 59)) "
         f"THEN timezone('UTC', TRY_CAST(CASE WHEN length({x}) = 10 THEN {x} || 'T00:00:00Z' "
         f"WHEN regexp_matches({x}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {x} "
         f"ELSE {x} || 'Z' END AS TIMESTAMPTZ)) END)"

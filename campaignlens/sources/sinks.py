@@ -9,9 +9,10 @@ never re-reads or re-parses the input for the checks and the write.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens import schemas
@@ -38,6 +39,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def stage_with_profile(df: DataFrame, path: str, required) -> tuple[DataFrame, dict]:
+    """Stage ``df`` and, in the same pass, count its rows and nulls per required column."""
+    observation = Observation(f"profile-{uuid.uuid4().hex}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("__rows"),
+                          *[F.count_if(F.col(c).isNull()).alias(c) for c in required])
+    staged = stage(observed, path)
+    return staged, observation.get
+
+
 def refresh_table(df: DataFrame, path: str, staging_path: str, table: str, required,
                   partition_by: tuple[str, ...] = ()) -> WriteResult:
     """Replace the table at ``path`` with ``df`` in full, after validation.
@@ -45,10 +55,10 @@ def refresh_table(df: DataFrame, path: str, staging_path: str, table: str, requi
     An empty result leaves the old table in place.  Nulls in ``required``
     columns raise :class:`ValidationError` before anything is overwritten.
     With ``partition_by`` the overwrite is static: partitions that the new
-    rows lack are removed too.
+    rows lack are removed too.  Row and null counts are observed while the
+    stage is written, so validation costs no extra pass.
     """
-    staged = stage(df, staging_path)
-    stats = profile(staged, required)
+    staged, stats = stage_with_profile(df, staging_path, required)
     require_no_nulls(stats, required, table)
     rows = int(stats["__rows"])
     if rows == 0:
