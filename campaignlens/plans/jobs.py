@@ -20,6 +20,7 @@ from campaignlens.plans import (
     engagement,
     export,
     ingest,
+    models,
     quality,
     refresh,
     reports,
@@ -351,3 +352,11 @@ def approx_delivered_reach_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_campaign_openers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_campaign_openers(_events(spark, tables_dir))
+
+
+def open_propensity_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.open_propensity_model(_events(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def engagement_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.engagement_segments(_events(spark, tables_dir))
