@@ -36,7 +36,10 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings.sent_campaigns(read_table(spark, tables_dir, "campaign_pages"))
+    """Sent campaign rows with the fields the reports read (id, sentDate, subject)."""
+    pages = read_table(spark, tables_dir, "campaign_pages")
+    return listings.sent_campaign_elements(pages, "id", "sentDate", "subject").drop(
+        "page_offset")
 
 
 def monthly_opens_job(spark: SparkSession, tables_dir: str) -> DataFrame:

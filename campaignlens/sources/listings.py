@@ -17,9 +17,21 @@ SENT = "sent"
 CAMPAIGN_FIELDS = ("id", "name", "sentDate", "subject", "testSent", "type", "status")
 
 
+def _zip_fields(array_col: str, fields) -> Column:
+    """The array of elements restricted to ``fields``.
+
+    Extracting each field as an array (``campaigns.id``) lets the Parquet scan
+    read only those nested columns; exploding whole elements would read every
+    field, including the long ``htmlContent`` of campaigns.
+    """
+    return F.arrays_zip(*[F.col(f"{array_col}.{f}").alias(f) for f in fields])
+
+
 def contact_elements(contact_pages: DataFrame, *fields: str) -> DataFrame:
     """One row per listed contact: ``page_offset``, ``contactId`` and the given fields."""
-    exploded = contact_pages.select("page_offset", F.explode("contacts").alias("c"))
+    names = tuple(dict.fromkeys(("id",) + fields))
+    exploded = contact_pages.select("page_offset",
+                                    F.explode(_zip_fields("contacts", names)).alias("c"))
     return exploded.select(
         "page_offset",
         F.col("c.id").alias("contactId"),
@@ -38,12 +50,12 @@ def campaign_elements(campaign_pages: DataFrame, *fields: str,
 
     With ``with_position`` the element's index in its page array is kept as ``pos``.
     """
+    zipped = _zip_fields("campaigns", fields)
     if with_position:
-        exploded = campaign_pages.select(
-            "page_offset", F.posexplode("campaigns").alias("pos", "c"))
+        exploded = campaign_pages.select("page_offset", F.posexplode(zipped).alias("pos", "c"))
         head = ["page_offset", "pos"]
     else:
-        exploded = campaign_pages.select("page_offset", F.explode("campaigns").alias("c"))
+        exploded = campaign_pages.select("page_offset", F.explode(zipped).alias("c"))
         head = ["page_offset"]
     return exploded.select(*head, *[F.col(f"c.{f}").alias(f) for f in fields])
 
