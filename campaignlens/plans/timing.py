@@ -46,8 +46,12 @@ def open_delays(events: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def first_open_delay(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per sent campaign with an open: openers and the exact lower median delay."""
-    delays = open_delays(events, campaigns)
+    """Per sent campaign with an open: openers and the exact lower median delay.
+
+    The per-opener delays are checkpointed to the shared checkpoint folder
+    once, since the counts and both refinement steps of the median read them.
+    """
+    delays = open_delays(events, campaigns).checkpoint()
     counts = delays.groupBy("campaignId").agg(F.count(F.lit(1)).alias("openers"))
     ranks = counts.select("campaignId", ((F.col("openers") + 1) / 2).cast("long").alias("k"))
     median = kth_smallest(delays, ["campaignId"], "delay", ranks).withColumnRenamed(
