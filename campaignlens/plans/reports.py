@@ -26,7 +26,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions import classify_mailing, threshold_flag, utc_month
+from campaignlens.functions import classify_mailing, utc_month
+from campaignlens.operators.reporting import (
+    count_by_contact_month,
+    count_by_mailing_type,
+    count_distinct_contacts,
+    filter_event_type,
+    filter_sent_range,
+    flag_all_months,
+    join_events_campaigns,
+    sort_contact_month,
+    sum_flags_by_contact,
+    with_threshold_flags,
+)
 from campaignlens.plans import oracle
 from campaignlens.sources.listings import campaign_buckets, is_sent
 
@@ -43,24 +55,24 @@ def event_campaign_pairs(events: DataFrame, campaigns: DataFrame, event_type: st
                          start: str, end: str) -> DataFrame:
     """Events of one type paired with each campaign row of the same id, sent in range.
 
-    Columns: ``contactId``, ``campaignId``, ``month``, ``type_mailing``.
+    Columns: ``campaignId``, ``contactId``, ``month``, ``type_mailing``.
     """
-    buckets = campaign_buckets(campaigns, start, end).withColumnRenamed("id", "campaignId")
-    ev = events.where(F.col("type") == F.lit(event_type)).select("contactId", "campaignId")
-    return ev.join(buckets, "campaignId", "inner")
+    buckets = campaign_buckets(filter_sent_range(campaigns, start, end))
+    ev = filter_event_type(events, event_type).select("contactId", "campaignId")
+    return join_events_campaigns(ev, buckets)
+
+
+def _flags(thresholds: tuple[int, int]) -> dict[str, int]:
+    low, high = thresholds
+    return {"open_1": low, "open_5": high}
 
 
 def monthly_opens(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_START,
                   end: str = EXPORT_END, thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
     """Open rows per contact and UTC send month with the two threshold flags, sorted."""
-    low, high = thresholds
     pairs = event_campaign_pairs(events, campaigns, OPENED, start, end)
-    totals = pairs.groupBy("contactId", "month").agg(F.count(F.lit(1)).alias("total"))
-    return totals.select(
-        "contactId", "month", "total",
-        threshold_flag("total", low).alias("open_1"),
-        threshold_flag("total", high).alias("open_5"),
-    ).orderBy("contactId", "month")
+    totals = count_by_contact_month(pairs)
+    return sort_contact_month(with_threshold_flags(totals, "total", _flags(thresholds)))
 
 
 def active_months(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_START,
@@ -68,11 +80,8 @@ def active_months(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_
     """Per contact, send months with at least one and at least five opens."""
     low, high = thresholds
     pairs = event_campaign_pairs(events, campaigns, OPENED, start, end)
-    monthly = pairs.groupBy("contactId", "month").agg(F.count(F.lit(1)).alias("n"))
-    return monthly.groupBy("contactId").agg(
-        F.sum(threshold_flag("n", low)).cast("long").alias("months_open_1"),
-        F.sum(threshold_flag("n", high)).cast("long").alias("months_open_5"),
-    )
+    monthly = count_by_contact_month(pairs, name="n")
+    return sum_flags_by_contact(monthly, "n", {"months_open_1": low, "months_open_5": high})
 
 
 LOYAL_COLUMNS = (
@@ -94,41 +103,30 @@ def loyal_readers(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_
     """
     low, high = thresholds
     pairs = event_campaign_pairs(events, campaigns, OPENED, start, end)
-    monthly = pairs.groupBy("contactId", "type_mailing", "month").agg(
-        F.count(F.lit(1)).alias("n"))
-    per_contact = monthly.groupBy("contactId", "type_mailing").agg(
-        F.sum(threshold_flag("n", low)).alias("m_low"),
-        F.sum(threshold_flag("n", high)).alias("m_high"),
-    )
-    return per_contact.groupBy("type_mailing").agg(
-        F.count(F.lit(1)).alias(LOYAL_COLUMNS[0]),
-        F.sum(F.when(F.col("m_low") == n_months, 1).otherwise(0)).cast("long").alias(LOYAL_COLUMNS[1]),
-        F.sum(F.when(F.col("m_high") == n_months, 1).otherwise(0)).cast("long").alias(LOYAL_COLUMNS[2]),
-    )
+    monthly = count_by_contact_month(pairs, by=("type_mailing",), name="n")
+    months = sum_flags_by_contact(monthly, "n", {"m_low": low, "m_high": high},
+                                  by=("type_mailing",))
+    flags = flag_all_months(months, ("m_low", "m_high"), n_months)
+    return count_by_mailing_type(flags, LOYAL_COLUMNS[0],
+                                 {LOYAL_COLUMNS[1]: "m_low", LOYAL_COLUMNS[2]: "m_high"})
 
 
 def delivered_reach(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_START,
                     end: str = YEAR_END) -> DataFrame:
     """Per mailing type, exact distinct contacts with a delivery of a campaign sent in range."""
     pairs = event_campaign_pairs(events, campaigns, DELIVERED, start, end)
-    return pairs.groupBy("type_mailing").agg(
-        F.count_distinct("contactId").alias(REACH_COLUMN)
-    ).select(REACH_COLUMN, "type_mailing")
+    return count_distinct_contacts(pairs, ["type_mailing"], REACH_COLUMN).select(
+        REACH_COLUMN, "type_mailing")
 
 
 def monthly_opens_by_type(events: DataFrame, campaigns: DataFrame,
                           start: str = DEFAULT_START, end: str = YEAR_END,
                           thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
     """Open rows per contact, UTC send month and mailing type, with both flags."""
-    low, high = thresholds
     pairs = event_campaign_pairs(events, campaigns, OPENED, start, end)
-    totals = pairs.groupBy("contactId", "month", "type_mailing").agg(
-        F.count(F.lit(1)).alias("total"))
-    return totals.select(
-        "contactId", "month", "type_mailing", "total",
-        threshold_flag("total", low).alias("open_1"),
-        threshold_flag("total", high).alias("open_5"),
-    )
+    totals = count_by_contact_month(pairs, by=("type_mailing",))
+    return with_threshold_flags(totals, "total", _flags(thresholds)).select(
+        "contactId", "month", "type_mailing", "total", "open_1", "open_5")
 
 
 def monthly_reach_by_type(events: DataFrame, campaigns: DataFrame,

@@ -79,21 +79,13 @@ def sent_campaigns(campaign_pages: DataFrame) -> DataFrame:
     return sent_campaign_elements(campaign_pages, *CAMPAIGN_FIELDS).drop("page_offset")
 
 
-def campaign_buckets(campaigns: DataFrame, start: str | None = None,
-                     end: str | None = None) -> DataFrame:
+def campaign_buckets(campaigns: DataFrame) -> DataFrame:
     """Per campaign row: ``id``, ``month`` (UTC send month) and ``type_mailing``.
 
     Both depend only on the campaign, so they are derived on the campaign side,
-    before any join with the much larger events table.  ``start`` and ``end``
-    bound the ``sentDate`` **text** inclusively, as the reports do: a time on
-    the end day sorts after the bare end date and is left out.
+    before any join with the much larger events table.
     """
-    df = campaigns
-    if start is not None:
-        df = df.where(F.col("sentDate") >= F.lit(start))
-    if end is not None:
-        df = df.where(F.col("sentDate") <= F.lit(end))
-    return df.select(
+    return campaigns.select(
         "id",
         utc_month("sentDate").alias("month"),
         classify_mailing("subject").alias("type_mailing"),

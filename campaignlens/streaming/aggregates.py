@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campaignlens import schemas
 from campaignlens.functions import threshold_flag
+from campaignlens.operators.reporting import filter_sent_range
 from campaignlens.plans.reports import DEFAULT_START, EXPORT_END
 from campaignlens.sources import sinks
 from campaignlens.sources.listings import campaign_buckets
@@ -36,7 +37,7 @@ def start_monthly_opens(spark: SparkSession, events_path: str, campaigns: DataFr
                         available_now: bool = True) -> StreamingQuery:
     """Monthly opens per contact and UTC send month, maintained from an event stream."""
     stream = read_stream(spark, events_path, schemas.EVENTS, file_glob)
-    buckets = campaign_buckets(campaigns, start, end).select(
+    buckets = campaign_buckets(filter_sent_range(campaigns, start, end)).select(
         F.col("id").alias("campaignId"), "month")
     pairs = (stream.where(F.col("type") == F.lit("opened"))
              .select("contactId", "campaignId").join(buckets, "campaignId"))
