@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions import url_host
+from campaignlens.functions import ACTU, VILLE, epoch_seconds, has_marker, url_host
 from campaignlens.operators.topk import top_k_per_group
 from campaignlens.plans import oracle
 
@@ -137,3 +137,50 @@ SELECT CASE WHEN contains(link, '://') THEN translate(
        CAST(count(DISTINCT campaignId) AS BIGINT) AS campaigns
 FROM ({_VALID_CLICKS}) c GROUP BY 1
 """
+
+
+def send_hour_response(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Open rate by the UTC hour of the send and mailing type, for choosing send times.
+
+    Campaigns are the distinct sent ids whose ``sentDate`` is valid; a campaign
+    whose copies disagree takes its earliest send and is city-personalised when
+    any copy is.  ``deliveries`` counts distinct delivered contact-campaign
+    pairs, ``opened`` the delivered pairs that also have an open row, and
+    ``open_rate`` their ratio.
+    """
+    sends = campaigns.groupBy(F.col("id").alias("campaignId")).agg(
+        F.min(epoch_seconds("sentDate")).alias("send_s"),
+        F.max(has_marker("subject")).alias("city"),
+    ).where(F.col("send_s").isNotNull()).select(
+        "campaignId",
+        F.floor(F.pmod("send_s", F.lit(86400)) / 3600).cast("int").alias("send_hour"),
+        F.when(F.col("city"), F.lit(VILLE)).otherwise(F.lit(ACTU)).alias("type_mailing"))
+    pairs = events.join(sends.select("campaignId"), "campaignId", "left_semi").groupBy(
+        "campaignId", "contactId").agg(
+        F.max(_is(DELIVERED)).alias("d"), F.max(_is(OPENED)).alias("o"))
+    delivered = pairs.where("d").join(sends, "campaignId")
+    per = delivered.groupBy("send_hour", "type_mailing").agg(
+        F.count_distinct("campaignId").alias("campaigns"),
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if("o").alias("opened"),
+    )
+    return per.withColumn("open_rate", (F.col("opened") / F.col("deliveries")).cast("double"))
+
+
+SEND_HOUR_RESPONSE_SQL = f"""
+WITH s AS (SELECT id AS campaignId,
+                  min(epoch({oracle.utc_timestamp('sentDate')})) AS send_s,
+                  bool_or({oracle.type_mailing('subject')} = 'VILLE') AS city
+           FROM ({oracle.SENT_CAMPAIGNS}) c GROUP BY id
+           HAVING min(epoch({oracle.utc_timestamp('sentDate')})) IS NOT NULL),
+p AS (SELECT campaignId, contactId, bool_or(type = 'delivered') AS d, bool_or(type = 'opened') AS o
+      FROM campaign_events WHERE campaignId IN (SELECT campaignId FROM s)
+      GROUP BY campaignId, contactId)
+SELECT CAST(floor((CAST(floor(s.send_s) AS BIGINT) % 86400) / 3600) AS INTEGER) AS send_hour,
+       CASE WHEN s.city THEN 'VILLE' ELSE 'ACTU' END AS type_mailing,
+       CAST(count(DISTINCT p.campaignId) AS BIGINT) AS campaigns,
+       CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(*) FILTER (WHERE p.o) AS BIGINT) AS opened,
+       count(*) FILTER (WHERE p.o) / count(*) AS open_rate
+FROM p JOIN s USING (campaignId) WHERE p.d GROUP BY 1, 2
+"""

@@ -363,3 +363,11 @@ def open_propensity_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def engagement_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.engagement_segments(_events(spark, tables_dir))
+
+
+def send_hour_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.send_hour_response(_events(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def contact_last_open_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.contact_last_open(_events(spark, tables_dir))

@@ -27,3 +27,15 @@ def report_refresh(spark: SparkSession, events: DataFrame, campaigns: DataFrame,
         report(events, campaigns).write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report STRING, rows BIGINT")
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS rows FROM ({sql}) r"
+
+
+REPORT_REFRESH_SQL = "\nUNION ALL\n".join([
+    _count_sql("monthly_opens", reports.MONTHLY_OPENS_SQL),
+    _count_sql("active_months", reports.ACTIVE_MONTHS_SQL),
+    _count_sql("loyal_readers", reports.LOYAL_READERS_SQL),
+    _count_sql("delivered_reach", reports.DELIVERED_REACH_SQL),
+])

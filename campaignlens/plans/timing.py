@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campaignlens.functions import epoch_nanos, is_iso_time, utc_hour, utc_month
+from campaignlens.functions import epoch_nanos, is_iso_time, utc_date, utc_hour, utc_month
 from campaignlens.operators.gaps import long_gaps
 from campaignlens.operators.quantiles import kth_smallest
 from campaignlens.plans import oracle
@@ -233,3 +233,30 @@ runs AS (SELECT contactId, run, count(*) AS len, min(month) AS start FROM r GROU
 b AS (SELECT *, row_number() OVER (PARTITION BY contactId ORDER BY len DESC, start) AS rn FROM runs)
 SELECT contactId, CAST(len AS INTEGER) AS longest_streak, start AS streak_start FROM b WHERE rn = 1
 """
+
+
+def contact_last_open(events: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Per contact with a valid open: last open UTC date, open rows, days since last open.
+
+    ``as_of`` (a ``YYYY-MM-DD`` date) defaults to the latest UTC date of any
+    valid event time in the table, read with one scalar aggregate.  Contacts
+    whose last open is long ago are the ones to re-engage or to stop mailing.
+    """
+    if as_of is None:
+        latest = (events.where(is_iso_time("time"))
+                  .agg(F.max(utc_date("time")).alias("d")).first()["d"])
+        as_of = latest.isoformat() if latest is not None else "1970-01-01"
+    per = valid_opens(events).groupBy("contactId").agg(
+        F.max(utc_date("time")).alias("last_open"),
+        F.count(F.lit(1)).alias("opens"))
+    return per.withColumn(
+        "days_since_last_open", F.datediff(F.to_date(F.lit(as_of)), "last_open").cast("long"))
+
+
+CONTACT_LAST_OPEN_SQL = f"""
+WITH latest AS (SELECT max({oracle.utc_date('time')}) AS d FROM campaign_events)
+SELECT contactId, max(CAST(ts AS DATE)) AS last_open, CAST(count(*) AS BIGINT) AS opens,
+       CAST(datediff('day', max(CAST(ts AS DATE)), (SELECT d FROM latest)) AS BIGINT)
+           AS days_since_last_open
+FROM ({_VALID_OPENS}) o GROUP BY contactId
+"""

@@ -2,7 +2,17 @@
 
 import pytest
 
-from campaignlens.plans import contacts, engagement, export, ingest, jobs, quality, reports, timing
+from campaignlens.plans import (
+    contacts,
+    engagement,
+    export,
+    ingest,
+    jobs,
+    quality,
+    refresh,
+    reports,
+    timing,
+)
 from campaignlens.streaming import jobs as stream_jobs
 from conftest import data_dir, duck
 from helpers import bag
@@ -32,6 +42,10 @@ CASES = {
     "required_null_report": (jobs.required_null_report_job, export.REQUIRED_NULL_REPORT_SQL),
     "export_events": (jobs.export_events_job, export.EXPORT_EVENTS_SQL),
     "export_campaigns": (jobs.export_campaigns_job, export.EXPORT_CAMPAIGNS_SQL),
+    "export_refresh": (jobs.export_refresh_job, export.EXPORT_REFRESH_SQL),
+    "normalize_stored_events": (jobs.normalize_stored_events_job,
+                                export.NORMALIZE_STORED_EVENTS_SQL),
+    "report_refresh": (jobs.report_refresh_job, refresh.REPORT_REFRESH_SQL),
     "fresh_monthly_opens": (jobs.fresh_monthly_opens_job, export.FRESH_MONTHLY_OPENS_SQL),
     "merge_latest_responses": (jobs.merge_latest_responses_job,
                                export.MERGE_LATEST_RESPONSES_SQL),
@@ -75,6 +89,8 @@ CASES = {
     "longest_open_streak": (jobs.longest_open_streak_job, timing.LONGEST_OPEN_STREAK_SQL),
     "first_open_cohorts": (jobs.first_open_cohorts_job, timing.FIRST_OPEN_COHORTS_SQL),
     "reactivated_contacts": (jobs.reactivated_contacts_job, timing.REACTIVATED_CONTACTS_SQL),
+    "send_hour_response": (jobs.send_hour_response_job, engagement.SEND_HOUR_RESPONSE_SQL),
+    "contact_last_open": (jobs.contact_last_open_job, timing.CONTACT_LAST_OPEN_SQL),
     "stream_event_ingest": (stream_jobs.stream_event_ingest_job, export.EXPORT_EVENTS_SQL),
     "stream_monthly_opens": (stream_jobs.stream_monthly_opens_job, reports.MONTHLY_OPENS_SQL),
     "stream_campaign_engagement": (stream_jobs.stream_campaign_engagement_job,
@@ -96,3 +112,20 @@ def test_monthly_opens_is_sorted(spark):
     rows = jobs.monthly_opens_job(spark, data_dir("odd")).collect()
     keys = [(r.contactId, r.month) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0], (k[1] is not None, k[1])))
+
+
+def test_decoded_responses_flatten_like_the_export(spark):
+    tables = data_dir("odd")
+    decoded = jobs.decode_stat_responses_job(spark, tables)
+    assert decoded.count() == spark.read.parquet(f"{tables}/stat_responses.parquet").count()
+    assert "ip" not in str(decoded.schema)
+    from campaignlens.operators.flatten import flatten_responses, normalize_export_events
+    again = normalize_export_events(flatten_responses(decoded, "contactId"))
+    expected = duck(tables).execute(export.EXPORT_EVENTS_SQL).fetchall()
+    assert bag(again.collect()) == bag(expected)
+
+
+def test_normalize_is_idempotent(spark):
+    from campaignlens.operators.flatten import normalize_stored_events
+    once = jobs.normalize_stored_events_job(spark, data_dir("odd"))
+    assert bag(normalize_stored_events(once).collect()) == bag(once.collect())
