@@ -220,7 +220,7 @@ WITH pairs AS ({_pairs_sql(OPENED, EXPORT_END)})
 SELECT contactId, month, CAST(count(*) AS BIGINT) AS total,
        CAST(CASE WHEN count(*) >= 1 THEN 1 ELSE 0 END AS INTEGER) AS open_1,
        CAST(CASE WHEN count(*) >= 5 THEN 1 ELSE 0 END AS INTEGER) AS open_5
-FROM pairs GROUP BY contactId, month ORDER BY contactId, month
+FROM pairs GROUP BY contactId, month ORDER BY contactId NULLS FIRST, month NULLS FIRST
 """
 
 ACTIVE_MONTHS_SQL = f"""
