@@ -84,8 +84,7 @@ def listing_consistency(contact_pages: DataFrame, campaign_pages: DataFrame) ->
 
 def subject_markers(campaign_pages: DataFrame) -> DataFrame:
     """Personalisation markers in subjects of sent campaigns: campaigns and listings."""
-    el = (listings.campaign_elements(campaign_pages, "id", "subject", "status",
-                                     with_position=True)
+    el = (listings.campaign_elements(campaign_pages, "id", "subject", "status")
           .where(listings.is_sent("status") & F.col("subject").isNotNull()))
     markers = el.select("id", F.explode(subject_marker_names("subject")).alias("marker"))
     return markers.groupBy("marker").agg(

@@ -2,7 +2,8 @@
 
 A Parquet overwrite is not atomic, so every sink first stages the rows it is
 about to write in the shared work folder, validates the stage (null checks,
-emptiness) and only then replaces the target.  A failed parse or a failed
+emptiness) and only then replaces the target.  A stage is removed once its
+rows have reached the target; after a failure it stays for inspection.  A failed parse or a failed
 check therefore leaves the previous table untouched, and lazy evaluation
 never re-reads or re-parses the input for the checks and the write.
 """
@@ -32,13 +33,27 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def _drop_own_stage(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that this module wrote during the same call.
+
+    Only called with paths that :func:`stage` just wrote, after the rows were
+    copied to their target, so no other data is ever removed.
+    """
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def stage_with_profile(df: DataFrame, path: str, required) -> tuple[DataFrame, dict]:
     """Stage ``df`` and, in the same pass, count its rows and nulls per required column."""
     observation = Observation(f"profile-{uuid.uuid4().hex}")
@@ -62,11 +77,13 @@ def refresh_table(df: DataFrame, path: str, staging_path: str, table: str, requi
     require_no_nulls(stats, required, table)
     rows = int(stats["__rows"])
     if rows == 0:
+        _drop_own_stage(df.sparkSession, staging_path)
         return WriteResult(table, 0, False)
     writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _drop_own_stage(df.sparkSession, staging_path)
     return WriteResult(table, rows, True)
 
 
@@ -101,6 +118,8 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, staging_pat
         merged = staged_updates
     result = stage(merged, f"{staging_path}/merged")
     result.write.mode("overwrite").parquet(path)
+    _drop_own_stage(spark, f"{staging_path}/updates")
+    _drop_own_stage(spark, f"{staging_path}/merged")
     return spark.read.parquet(path).count()
 
 
@@ -126,3 +145,6 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, staging
         merged = staged_updates
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    _drop_own_stage(spark, f"{staging_path}/updates")
+    if path_exists(spark, f"{staging_path}/merged"):
+        _drop_own_stage(spark, f"{staging_path}/merged")
