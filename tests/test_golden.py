@@ -92,7 +92,7 @@ def events_df(spark, rows):
     return spark.createDataFrame(out, schemas.EVENTS)
 
 
-F3_CAMPAIGNS = [
+BOUNDARY_CAMPAIGNS = [
     (1, "2022-01-01T00:30:00.000+01:00", "Hello"),
     (2, "2022-03-10T09:00:00.000+01:00", "News {{ contact.VILLE }}"),
     (3, "2022-03-20T09:00:00.000+01:00", "News {{ CONTACT.ville }}"),
@@ -103,7 +103,7 @@ F3_CAMPAIGNS = [
     (8, "2021-12-31T23:30:00.000-02:00", "Early"),
 ]
 
-F3_EVENTS = [
+BOUNDARY_EVENTS = [
     (1, 1, "opened", 1, 1), (1, 2, "opened", 1, 3), (1, 3, "opened", 9, 1),
     (1, 4, "opened", 1, 1), (2, 2, "opened", 9, 1), (2, 5, "opened", 1, 1),
     (2, 6, "opened", 1, 1), (3, 7, "opened", 1, 1), (3, 8, "opened", 1, 1),
@@ -114,35 +114,35 @@ F3_EVENTS = [
 
 
 @pytest.fixture()
-def f3(spark):
-    return events_df(spark, F3_EVENTS), campaigns_df(spark, F3_CAMPAIGNS)
+def boundary(spark):
+    return events_df(spark, BOUNDARY_EVENTS), campaigns_df(spark, BOUNDARY_CAMPAIGNS)
 
 
-def test_monthly_opens_dates_and_rows(f3):
-    got = reports.monthly_opens(*f3).collect()
+def test_monthly_opens_dates_and_rows(boundary):
+    got = reports.monthly_opens(*boundary).collect()
     assert [tuple(r) for r in got] == [
         (1, D(2021, 12, 1), 1, 1, 0), (1, D(2022, 3, 1), 5, 1, 1),
         (2, D(2022, 3, 1), 1, 1, 0), (2, D(2022, 12, 1), 2, 1, 0)]
 
 
-def test_active_months(f3):
-    assert bag(reports.active_months(*f3).collect()) == [(1, 2, 1), (2, 2, 0)]
+def test_active_months(boundary):
+    assert bag(reports.active_months(*boundary).collect()) == [(1, 2, 1), (2, 2, 0)]
 
 
-def test_loyal_readers_types(f3):
-    assert bag(reports.loyal_readers(*f3).collect()) == [("ACTU", 2, 0, 0), ("VILLE", 2, 0, 0)]
+def test_loyal_readers_types(boundary):
+    assert bag(reports.loyal_readers(*boundary).collect()) == [("ACTU", 2, 0, 0), ("VILLE", 2, 0, 0)]
 
 
-def test_delivered_reach(f3):
-    assert bag(reports.delivered_reach(*f3).collect()) == [(1, "ACTU"), (2, "VILLE")]
+def test_delivered_reach(boundary):
+    assert bag(reports.delivered_reach(*boundary).collect()) == [(1, "ACTU"), (2, "VILLE")]
 
 
-def test_send_month_does_not_depend_on_session_zone(spark, f3):
-    before = reports.campaign_send_months(f3[1]).collect()
+def test_send_month_does_not_depend_on_session_zone(spark, boundary):
+    before = reports.campaign_send_months(boundary[1]).collect()
     try:
         for zone in ("America/Los_Angeles", "Asia/Tokyo"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            assert reports.campaign_send_months(f3[1]).collect() == before
+            assert reports.campaign_send_months(boundary[1]).collect() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -155,7 +155,7 @@ def test_dotted_capital_i_is_not_the_marker(spark):
     assert got == {1: "ACTU", 2: "VILLE", 3: "ACTU"}
 
 
-def f4(spark):
+def twelve_months(spark):
     camps = [(100 + m, f"2022-{m:02d}-15T09:00:00Z", "News") for m in range(1, 13)]
     camps += [(100, "2022-01-01T00:30:00.000+01:00", "News"),
               (206, "2022-06-15", "Ville {{ contact.VILLE }}")]
@@ -172,7 +172,7 @@ def f4(spark):
 
 
 def test_twelve_month_rule(spark):
-    events, campaigns = f4(spark)
+    events, campaigns = twelve_months(spark)
     assert bag(reports.active_months(events, campaigns).collect()) == [
         (1, 12, 12), (2, 12, 0), (3, 11, 0), (4, 13, 0), (5, 12, 0), (6, 12, 0)]
     assert bag(reports.loyal_readers(events, campaigns).collect()) == [
@@ -188,7 +188,7 @@ def test_repeated_campaign_listing_multiplies(spark):
 
 
 def test_monthly_opens_invariants(spark):
-    events, campaigns = f4(spark)
+    events, campaigns = twelve_months(spark)
     rows = reports.monthly_opens(events, campaigns).collect()
     assert all(r.open_1 == 1 for r in rows)
     am = reports.active_months(events, campaigns).collect()
@@ -197,8 +197,8 @@ def test_monthly_opens_invariants(spark):
         assert r[2] <= r[1] and r[3] <= r[1]
 
 
-def test_results_do_not_depend_on_partitioning(spark, f3):
-    events, campaigns = f3
+def test_results_do_not_depend_on_partitioning(spark, boundary):
+    events, campaigns = boundary
     base = bag(reports.loyal_readers(events, campaigns).collect())
     assert bag(reports.loyal_readers(events.repartition(5), campaigns.repartition(3))
                .collect()) == base
