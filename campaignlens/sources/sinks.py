@@ -2,10 +2,11 @@
 
 A Parquet overwrite is not atomic, so every sink first stages the rows it is
 about to write in the shared work folder, validates the stage (null checks,
-emptiness) and only then replaces the target.  A stage is removed once its
-rows have reached the target; after a failure it stays for inspection.  A failed parse or a failed
+emptiness) and only then replaces the target.  A failed parse or a failed
 check therefore leaves the previous table untouched, and lazy evaluation
-never re-reads or re-parses the input for the checks and the write.
+never re-reads or re-parses the input for the checks and the write.  A stage
+is removed once its rows have reached the target; after a failure it stays
+for inspection.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens import schemas
-from campaignlens.operators.validate import profile, require_no_nulls
+from campaignlens.operators.validate import require_no_nulls
 
 
 @dataclass(frozen=True)
@@ -107,9 +108,12 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, staging_pat
     and then written over the table; rerunning with the same updates
     changes nothing.  Returns the number of rows in the merged table.
     """
-    staged_updates = stage(updates, f"{staging_path}/updates")
     if required:
-        require_no_nulls(profile(staged_updates, required), required, table)
+        staged_updates, stats = stage_with_profile(updates, f"{staging_path}/updates",
+                                                   required)
+        require_no_nulls(stats, required, table)
+    else:
+        staged_updates = stage(updates, f"{staging_path}/updates")
     if path_exists(spark, path):
         old = spark.read.schema(staged_updates.schema).parquet(path)
         keys = staged_updates.select(*key).distinct()
