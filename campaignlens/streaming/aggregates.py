@@ -96,9 +96,11 @@ def start_campaign_engagement(spark: SparkSession, events_path: str, campaigns:
         updates = batch.withColumn("bucket", _bucket("campaignId", RESULT_BUCKETS))
         sinks.merge_partitions(session, updates, pairs_path, f"{staging}/pairs",
                                ("campaignId", "contactId"), ("bucket",))
-        touched = updates.select("campaignId").distinct()
+        # Semi-joining on the bucket too lets partition pruning skip the
+        # bucket folders that no changed campaign hashes to.
+        touched = updates.select("campaignId", "bucket").distinct()
         all_pairs = session.read.parquet(pairs_path)
-        per = all_pairs.join(touched, "campaignId", "left_semi").groupBy(
+        per = all_pairs.join(touched, ["bucket", "campaignId"], "left_semi").groupBy(
             "campaignId", "bucket").agg(
             F.sum("d").cast("long").alias("delivered_contacts"),
             F.sum("o").cast("long").alias("openers"),
