@@ -28,3 +28,19 @@ def test_only_monthly_opens_sorts_globally(spark, name):
 def test_event_type_filter_reaches_the_scan(spark):
     text = plan(jobs.delivered_reach_job(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,delivered)" in text
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow",
+                "FlatMapGroupsInPandas", "PythonUDF")
+
+BATCH_JOBS = sorted(
+    name[:-4] for name in dir(jobs)
+    if name.endswith("_job") and name not in {"open_propensity_model_job",
+                                                "engagement_segments_job"})
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_python_in_batch_jobs(spark, name):
+    df = getattr(jobs, f"{name}_job")(spark, data_dir("sf0.001"))
+    text = plan(df)
+    assert not any(node in text for node in PYTHON_NODES), name
