@@ -55,6 +55,16 @@ def _drop_own_stage(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Rows whose key is not among ``keys``; nulls in a key match nulls."""
+    other = keys.select(*[F.col(k).alias(f"__key_{k}") for k in key])
+    match = None
+    for k in key:
+        cond = rows[k].eqNullSafe(other[f"__key_{k}"])
+        match = cond if match is None else match & cond
+    return rows.join(other, match, "left_anti")
+
+
 def stage_with_profile(df: DataFrame, path: str, required) -> tuple[DataFrame, dict]:
     """Stage ``df`` and, in the same pass, count its rows and nulls per required column."""
     observation = Observation(f"profile-{uuid.uuid4().hex}")
@@ -117,7 +127,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, staging_pat
     if path_exists(spark, path):
         old = spark.read.schema(staged_updates.schema).parquet(path)
         keys = staged_updates.select(*key).distinct()
-        merged = old.join(keys, list(key), "left_anti").unionByName(staged_updates)
+        merged = _without_keys(old, keys, key).unionByName(staged_updates)
     else:
         merged = staged_updates
     result = stage(merged, f"{staging_path}/merged")
@@ -142,8 +152,7 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, staging
         old = spark.read.schema(staged_updates.schema).parquet(path)
         touched = staged_updates.select(*partition_by).distinct()
         keys = staged_updates.select(*key).distinct()
-        kept = (old.join(touched, list(partition_by), "left_semi")
-                .join(keys, list(key), "left_anti"))
+        kept = _without_keys(old.join(touched, list(partition_by), "left_semi"), keys, key)
         merged = stage(kept.unionByName(staged_updates), f"{staging_path}/merged")
     else:
         merged = staged_updates

@@ -123,3 +123,19 @@ def test_partition_merge_replay_is_idempotent(spark, scratch):
     sinks.merge_partitions(spark, change, target, f"{scratch}/s3", ("k",), ("bucket",))
     assert bag(spark.read.parquet(target).collect()) == first
     assert first == bag([(1, "a", 10, 0), (2, "B", 21, 1), (3, "c", 30, 1)])
+
+
+def test_merge_replaces_keys_with_null_parts(spark, scratch):
+    schema = "k long, month date, total long, bucket int"
+    first = spark.createDataFrame([(1, None, 2, 0), (1, dt.date(2022, 1, 1), 3, 0)], schema)
+    target = f"{scratch}/table"
+    sinks.merge_partitions(spark, first, target, f"{scratch}/s1", ("k", "month"), ("bucket",))
+    update = spark.createDataFrame([(1, None, 5, 0)], schema)
+    sinks.merge_partitions(spark, update, target, f"{scratch}/s2", ("k", "month"), ("bucket",))
+    assert bag(spark.read.parquet(target).collect()) == bag(
+        [(1, None, 5, 0), (1, dt.date(2022, 1, 1), 3, 0)])
+    by_key = f"{scratch}/keyed"
+    sinks.merge_by_key(spark, first, by_key, f"{scratch}/s3", ("k", "month"), "t")
+    sinks.merge_by_key(spark, update, by_key, f"{scratch}/s4", ("k", "month"), "t")
+    assert bag(spark.read.parquet(by_key).collect()) == bag(
+        [(1, None, 5, 0), (1, dt.date(2022, 1, 1), 3, 0)])
