@@ -32,3 +32,20 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 def read_campaigns(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored campaigns table."""
     return spark.read.schema(schemas.CAMPAIGNS).parquet(path)
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Temporary views for ad hoc Spark SQL over a folder of tables.
+
+    ``events`` is the stored events table, ``campaigns`` the sent campaign
+    rows in the shape of the exported campaigns table, and the saved input
+    tables keep their own names.  Returns the view names.
+    """
+    from campaignlens.sources.listings import sent_campaigns
+
+    views = {name: read_table(spark, tables_dir, name) for name in TABLE_SCHEMAS}
+    views["events"] = views["campaign_events"]
+    views["campaigns"] = sent_campaigns(views["campaign_pages"])
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)
