@@ -371,3 +371,13 @@ def send_hour_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_last_open_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timing.contact_last_open(_events(spark, tables_dir))
+
+
+def export_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.export_progress(_pages(spark, tables_dir, "contact_pages"),
+                                  read_table(spark, tables_dir, "fetch_periods"),
+                                  _responses(spark, tables_dir))
+
+
+def campaign_version_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.campaign_version_conflicts(_pages(spark, tables_dir, "campaign_pages"))

@@ -144,3 +144,43 @@ UNPARSABLE_EVENT_TIMES_SQL = f"""
 SELECT time, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT contactId) AS BIGINT) AS contacts
 FROM campaign_events WHERE {oracle.utc_timestamp('time')} IS NULL GROUP BY time
 """
+
+
+CONFLICT_FIELDS = ("name", "subject", "sentDate", "status")
+
+
+def campaign_version_conflicts(campaign_pages: DataFrame) -> DataFrame:
+    """Campaign ids listed more than once whose copies disagree on a field that matters.
+
+    Per id: ``listings`` and the number of distinct values (null counting as
+    one) of ``name``, ``subject``, ``sentDate`` and ``status``.  Only ids with
+    more than one value in at least one of them are returned: their reports
+    depend on which copy a job picks.
+    """
+    el = listings.campaign_elements(campaign_pages, "id", *CONFLICT_FIELDS)
+    per = el.groupBy("id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        *[(F.count_distinct(f) + F.max(F.col(f).isNull().cast("long"))).alias(f"{f}_values")
+          for f in CONFLICT_FIELDS])
+    differs = None
+    for f in CONFLICT_FIELDS:
+        cond = F.col(f"{f}_values") > 1
+        differs = cond if differs is None else differs | cond
+    return per.where((F.col("listings") > 1) & differs)
+
+
+CAMPAIGN_VERSION_CONFLICTS_SQL = """
+WITH el AS (SELECT c.id AS id, c.name AS name, c.subject AS subject, c.sentDate AS sentDate,
+                   c.status AS status
+            FROM (SELECT unnest(campaigns) AS c FROM campaign_pages) u),
+per AS (SELECT id, count(*) AS listings,
+               count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) AS n,
+               count(DISTINCT subject) + max(CASE WHEN subject IS NULL THEN 1 ELSE 0 END) AS s,
+               count(DISTINCT sentDate) + max(CASE WHEN sentDate IS NULL THEN 1 ELSE 0 END) AS d,
+               count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS t
+        FROM el GROUP BY id)
+SELECT id, CAST(listings AS BIGINT) AS listings, CAST(n AS BIGINT) AS name_values,
+       CAST(s AS BIGINT) AS subject_values, CAST(d AS BIGINT) AS sentDate_values,
+       CAST(t AS BIGINT) AS status_values
+FROM per WHERE listings > 1 AND (n > 1 OR s > 1 OR d > 1 OR t > 1)
+"""

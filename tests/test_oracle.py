@@ -90,6 +90,9 @@ CASES = {
     "first_open_cohorts": (jobs.first_open_cohorts_job, timing.FIRST_OPEN_COHORTS_SQL),
     "reactivated_contacts": (jobs.reactivated_contacts_job, timing.REACTIVATED_CONTACTS_SQL),
     "send_hour_response": (jobs.send_hour_response_job, engagement.SEND_HOUR_RESPONSE_SQL),
+    "export_progress": (jobs.export_progress_job, ingest.EXPORT_PROGRESS_SQL),
+    "campaign_version_conflicts": (jobs.campaign_version_conflicts_job,
+                                   quality.CAMPAIGN_VERSION_CONFLICTS_SQL),
     "contact_last_open": (jobs.contact_last_open_job, timing.CONTACT_LAST_OPEN_SQL),
     "stream_event_ingest": (stream_jobs.stream_event_ingest_job, export.EXPORT_EVENTS_SQL),
     "stream_monthly_opens": (stream_jobs.stream_monthly_opens_job, reports.MONTHLY_OPENS_SQL),

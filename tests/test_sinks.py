@@ -126,3 +126,12 @@ def test_merge_latest_campaigns(spark, scratch):
     export.merge_latest_campaigns(spark, newer.unionByName(stale), table, f"{scratch}/s2")
     got = {r.id: r.subject for r in read_campaigns(spark, table).collect()}
     assert got == {1: "new one", 2: "kept"}
+
+
+def test_campaign_version_conflicts(spark):
+    from campaignlens.plans.quality import campaign_version_conflicts
+    same = campaign_pages(spark, [(1, "sent", "a"), (2, "sent", "b")])
+    moved = campaign_pages(spark, [(1, "sent", "a"), (2, "sent", "B")], offset=100,
+                           modified="2022-03-01T00:00:00Z")
+    rows = campaign_version_conflicts(same.unionByName(moved)).collect()
+    assert [(r.id, r.listings, r.subject_values, r.name_values) for r in rows] == [(2, 2, 2, 1)]
