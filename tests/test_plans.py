@@ -44,3 +44,18 @@ def test_no_python_in_batch_jobs(spark, name):
     df = getattr(jobs, f"{name}_job")(spark, data_dir("sf0.001"))
     text = plan(df)
     assert not any(node in text for node in PYTHON_NODES), name
+
+
+SKEW_SAFE = ["contact_activity_summary", "best_open_hour", "campaign_engagement",
+             "inactive_contacts", "heavy_contacts", "reactivated_contacts", "active_months"]
+
+
+@pytest.mark.parametrize("name", SKEW_SAFE)
+def test_event_rows_are_partially_aggregated_before_shuffles(spark, name):
+    """No shuffle moves raw event rows: each sits directly above a partial aggregate."""
+    lines = plan(getattr(jobs, f"{name}_job")(spark, data_dir("sf0.001"))).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert shuffles, name
+    for i in shuffles:
+        child = "\n".join(lines[i + 1:i + 4])
+        assert "HashAggregate" in child, (name, lines[i], child)
