@@ -17,6 +17,7 @@ from campaignlens.streaming import aggregates, ingest
 
 
 def stream_event_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events table appended from a stream of saved responses, exactly once across restarts."""
     run = new_run_dir(spark, "stream_event_ingest")
     query = ingest.start_event_ingest(spark, tables_dir, f"{run}/events", f"{run}/checkpoint",
                                       file_glob="stat_responses.parquet")
@@ -29,6 +30,7 @@ def _sent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_monthly_opens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly opens per contact and UTC send month, maintained from an event stream."""
     run = new_run_dir(spark, "stream_monthly_opens")
     query = aggregates.start_monthly_opens(spark, tables_dir, _sent(spark, tables_dir),
                                            f"{run}/result", f"{run}/checkpoint",
@@ -38,6 +40,7 @@ def stream_monthly_opens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_campaign_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-campaign reach, openers and clickers (exact), maintained from an event stream."""
     run = new_run_dir(spark, "stream_campaign_engagement")
     query = aggregates.start_campaign_engagement(spark, tables_dir, _sent(spark, tables_dir),
                                                  f"{run}/result", f"{run}/checkpoint",
