@@ -444,3 +444,8 @@ def export_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_version_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign ids listed more than once whose copies disagree on a field that matters."""
     return quality.campaign_version_conflicts(_pages(spark, tables_dir, "campaign_pages"))
+
+
+def open_speed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each sent campaign is read: openers within an hour, a day and a week."""
+    return timing.open_speed(_events(spark, tables_dir), _campaigns(spark, tables_dir))

@@ -260,3 +260,31 @@ SELECT contactId, max(CAST(ts AS DATE)) AS last_open, CAST(count(*) AS BIGINT) A
            AS days_since_last_open
 FROM ({_VALID_OPENS}) o GROUP BY contactId
 """
+
+
+OPEN_SPEED_WINDOWS = {"within_1h": 3_600, "within_1d": 86_400, "within_7d": 604_800}
+
+
+def open_speed(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """How fast each sent campaign is read: openers, and those who first opened soon after.
+
+    ``within_1h``, ``within_1d`` and ``within_7d`` count openers whose first
+    open came less than an hour, a day or a week after the send (opens
+    stamped before the send count as fast).  Delays are those of
+    :func:`open_delays`.
+    """
+    delays = open_delays(events, campaigns)
+    return delays.groupBy("campaignId").agg(
+        F.count(F.lit(1)).alias("openers"),
+        *[F.count_if(F.col("delay") < seconds).alias(name)
+          for name, seconds in OPEN_SPEED_WINDOWS.items()])
+
+
+OPEN_SPEED_SQL = f"""
+WITH d AS ({_DELAYS})
+SELECT campaignId, CAST(count(*) AS BIGINT) AS openers,
+       CAST(count(*) FILTER (WHERE delay < 3600) AS BIGINT) AS within_1h,
+       CAST(count(*) FILTER (WHERE delay < 86400) AS BIGINT) AS within_1d,
+       CAST(count(*) FILTER (WHERE delay < 604800) AS BIGINT) AS within_7d
+FROM d GROUP BY campaignId
+"""

@@ -91,6 +91,7 @@ CASES = {
     "reactivated_contacts": (jobs.reactivated_contacts_job, timing.REACTIVATED_CONTACTS_SQL),
     "send_hour_response": (jobs.send_hour_response_job, engagement.SEND_HOUR_RESPONSE_SQL),
     "export_progress": (jobs.export_progress_job, ingest.EXPORT_PROGRESS_SQL),
+    "open_speed": (jobs.open_speed_job, timing.OPEN_SPEED_SQL),
     "campaign_version_conflicts": (jobs.campaign_version_conflicts_job,
                                    quality.CAMPAIGN_VERSION_CONFLICTS_SQL),
     "contact_last_open": (jobs.contact_last_open_job, timing.CONTACT_LAST_OPEN_SQL),
