@@ -3,7 +3,8 @@
 ``approx_count_distinct`` is a HyperLogLog++ sketch: each task builds a
 small fixed-size sketch per group and the sketches merge after the shuffle,
 so memory per group stays constant however many rows or contacts a group
-has.  The relative standard deviation is 1%, well inside a 5% tolerance.
+has.  The default relative standard deviation is 1%, so a 5% tolerance is
+five standard deviations; a larger ``rsd`` gives smaller sketches.
 """
 
 from __future__ import annotations
@@ -17,15 +18,16 @@ RSD = 0.01
 
 
 def approx_delivered_reach(events: DataFrame, campaigns: DataFrame,
-                           start: str = DEFAULT_START, end: str = YEAR_END) -> DataFrame:
+                           start: str = DEFAULT_START, end: str = YEAR_END,
+                           rsd: float = RSD) -> DataFrame:
     """Estimated distinct receiving contacts per mailing type, campaigns sent in range."""
     pairs = event_campaign_pairs(events, campaigns, "delivered", start, end)
     return pairs.groupBy("type_mailing").agg(
-        F.approx_count_distinct("contactId", RSD).cast("double").alias("reach_estimate"))
+        F.approx_count_distinct("contactId", rsd).cast("double").alias("reach_estimate"))
 
 
-def approx_campaign_openers(events: DataFrame) -> DataFrame:
+def approx_campaign_openers(events: DataFrame, rsd: float = RSD) -> DataFrame:
     """Estimated distinct openers per campaign with an open row."""
     opens = events.where(F.col("type") == F.lit("opened"))
     return opens.groupBy("campaignId").agg(
-        F.approx_count_distinct("contactId", RSD).cast("double").alias("openers_estimate"))
+        F.approx_count_distinct("contactId", rsd).cast("double").alias("openers_estimate"))
