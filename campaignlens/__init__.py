@@ -10,14 +10,16 @@ Subpackages:
 
 * ``functions`` - column expressions: ISO-8601 time parsing, mailing type,
   threshold flags, URL hosts, subject markers.
-* ``sources`` - declared schemas, table readers, listing scans, response
-  decoding and the table sinks (full refresh and keyed merges).
+* ``sources`` - table readers, listing scans, the paged API data source and
+  statistics fetch, response decoding and the table sinks (full refresh and
+  keyed merges).
 * ``operators`` - reusable DataFrame building blocks: flattening, validation,
   salted top-k, exact quantiles, gap detection.
 * ``plans`` - the reports and analytics jobs, each a function of DataFrames,
   with a ``*_job(spark, tables_dir)`` entry point.
 * ``streaming`` - Structured Streaming versions of the ingest and of two
   aggregates.
+* ``cli`` - ``python -m campaignlens <job> <tables_dir> --out <path>``.
 """
 
 __version__ = "0.1.0"

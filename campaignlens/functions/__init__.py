@@ -9,11 +9,13 @@ from campaignlens.functions.mailing import (
     threshold_flag,
 )
 from campaignlens.functions.times import (
+    epoch_micros,
     epoch_nanos,
     epoch_seconds,
     is_iso_time,
     utc_date,
     utc_hour,
+    utc_instant,
     utc_month,
 )
 from campaignlens.functions.text import subject_marker_names, url_host
@@ -23,6 +25,7 @@ __all__ = [
     "VILLE",
     "ascii_lower",
     "classify_mailing",
+    "epoch_micros",
     "epoch_nanos",
     "epoch_seconds",
     "has_marker",
@@ -32,5 +35,6 @@ __all__ = [
     "url_host",
     "utc_date",
     "utc_hour",
+    "utc_instant",
     "utc_month",
 ]
