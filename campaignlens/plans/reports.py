@@ -67,21 +67,33 @@ def _flags(thresholds: tuple[int, int]) -> dict[str, int]:
     return {"open_1": low, "open_5": high}
 
 
+def monthly_opens_from_pairs(pairs: DataFrame,
+                             thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
+    """Monthly opens from opened pairs already restricted to the date range."""
+    totals = count_by_contact_month(pairs)
+    return sort_contact_month(with_threshold_flags(totals, "total", _flags(thresholds)))
+
+
 def monthly_opens(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_START,
                   end: str = EXPORT_END, thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
     """Open rows per contact and UTC send month with the two threshold flags, sorted."""
     pairs = event_campaign_pairs(events, campaigns, OPENED, start, end)
-    totals = count_by_contact_month(pairs)
-    return sort_contact_month(with_threshold_flags(totals, "total", _flags(thresholds)))
+    return monthly_opens_from_pairs(pairs, thresholds)
+
+
+def active_months_from_pairs(pairs: DataFrame,
+                             thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
+    """Active months from opened pairs already restricted to the date range."""
+    low, high = thresholds
+    monthly = count_by_contact_month(pairs, name="n")
+    return sum_flags_by_contact(monthly, "n", {"months_open_1": low, "months_open_5": high})
 
 
 def active_months(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_START,
                   end: str = YEAR_END, thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
     """Per contact, send months with at least one and at least five opens."""
-    low, high = thresholds
     pairs = event_campaign_pairs(events, campaigns, OPENED, start, end)
-    monthly = count_by_contact_month(pairs, name="n")
-    return sum_flags_by_contact(monthly, "n", {"months_open_1": low, "months_open_5": high})
+    return active_months_from_pairs(pairs, thresholds)
 
 
 LOYAL_COLUMNS = (
@@ -93,6 +105,18 @@ LOYAL_COLUMNS = (
 REACH_COLUMN = "nb_contacts_who_received_at_least_one_NL_in_the_year"
 
 
+def loyal_readers_from_pairs(pairs: DataFrame, n_months: int = 12,
+                             thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
+    """Loyal readers from opened pairs already restricted to the date range."""
+    low, high = thresholds
+    monthly = count_by_contact_month(pairs, by=("type_mailing",), name="n")
+    months = sum_flags_by_contact(monthly, "n", {"m_low": low, "m_high": high},
+                                  by=("type_mailing",))
+    flags = flag_all_months(months, ("m_low", "m_high"), n_months)
+    return count_by_mailing_type(flags, LOYAL_COLUMNS[0],
+                                 {LOYAL_COLUMNS[1]: "m_low", LOYAL_COLUMNS[2]: "m_high"})
+
+
 def loyal_readers(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_START,
                   end: str = YEAR_END, n_months: int = 12,
                   thresholds: tuple[int, int] = (1, 5)) -> DataFrame:
@@ -101,22 +125,21 @@ def loyal_readers(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_
     "Every month" means exactly ``n_months`` UTC month buckets within one
     mailing type; a contact with a thirteenth bucket fails.
     """
-    low, high = thresholds
     pairs = event_campaign_pairs(events, campaigns, OPENED, start, end)
-    monthly = count_by_contact_month(pairs, by=("type_mailing",), name="n")
-    months = sum_flags_by_contact(monthly, "n", {"m_low": low, "m_high": high},
-                                  by=("type_mailing",))
-    flags = flag_all_months(months, ("m_low", "m_high"), n_months)
-    return count_by_mailing_type(flags, LOYAL_COLUMNS[0],
-                                 {LOYAL_COLUMNS[1]: "m_low", LOYAL_COLUMNS[2]: "m_high"})
+    return loyal_readers_from_pairs(pairs, n_months, thresholds)
+
+
+def delivered_reach_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Delivered reach from delivered pairs already restricted to the date range."""
+    return count_distinct_contacts(pairs, ["type_mailing"], REACH_COLUMN).select(
+        REACH_COLUMN, "type_mailing")
 
 
 def delivered_reach(events: DataFrame, campaigns: DataFrame, start: str = DEFAULT_START,
                     end: str = YEAR_END) -> DataFrame:
     """Per mailing type, exact distinct contacts with a delivery of a campaign sent in range."""
     pairs = event_campaign_pairs(events, campaigns, DELIVERED, start, end)
-    return count_distinct_contacts(pairs, ["type_mailing"], REACH_COLUMN).select(
-        REACH_COLUMN, "type_mailing")
+    return delivered_reach_from_pairs(pairs)
 
 
 def monthly_opens_by_type(events: DataFrame, campaigns: DataFrame,

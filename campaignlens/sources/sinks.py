@@ -45,11 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def _drop_own_stage(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this module wrote during the same call.
+def drop_own_stage(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that :func:`stage` wrote earlier in the same job run.
 
-    Only called with paths that :func:`stage` just wrote, after the rows were
-    copied to their target, so no other data is ever removed.
+    Callers pass only such paths, once the staged rows have reached their
+    targets, so no other data is ever removed.
     """
     hadoop_path, fs = _hadoop_path(spark, path)
     fs.delete(hadoop_path, True)
@@ -88,13 +88,13 @@ def refresh_table(df: DataFrame, path: str, staging_path: str, table: str, requi
     require_no_nulls(stats, required, table)
     rows = int(stats["__rows"])
     if rows == 0:
-        _drop_own_stage(df.sparkSession, staging_path)
+        drop_own_stage(df.sparkSession, staging_path)
         return WriteResult(table, 0, False)
     writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _drop_own_stage(df.sparkSession, staging_path)
+    drop_own_stage(df.sparkSession, staging_path)
     return WriteResult(table, rows, True)
 
 
@@ -132,8 +132,8 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, staging_pat
         merged = staged_updates
     result = stage(merged, f"{staging_path}/merged")
     result.write.mode("overwrite").parquet(path)
-    _drop_own_stage(spark, f"{staging_path}/updates")
-    _drop_own_stage(spark, f"{staging_path}/merged")
+    drop_own_stage(spark, f"{staging_path}/updates")
+    drop_own_stage(spark, f"{staging_path}/merged")
     return spark.read.parquet(path).count()
 
 
@@ -158,6 +158,6 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, staging
         merged = staged_updates
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    _drop_own_stage(spark, f"{staging_path}/updates")
+    drop_own_stage(spark, f"{staging_path}/updates")
     if path_exists(spark, f"{staging_path}/merged"):
-        _drop_own_stage(spark, f"{staging_path}/merged")
+        drop_own_stage(spark, f"{staging_path}/merged")

@@ -135,3 +135,22 @@ def test_campaign_version_conflicts(spark):
                            modified="2022-03-01T00:00:00Z")
     rows = campaign_version_conflicts(same.unionByName(moved)).collect()
     assert [(r.id, r.listings, r.subject_values, r.name_values) for r in rows] == [(2, 2, 2, 1)]
+
+
+def test_report_refresh_tables_equal_the_reports(spark, scratch):
+    from campaignlens.plans import jobs, refresh
+    from campaignlens.sources import listings
+    from campaignlens.sources.sinks import path_exists
+    from campaignlens.sources.tables import read_table
+    from conftest import data_dir
+
+    tables = data_dir("odd")
+    events = read_table(spark, tables, "campaign_events")
+    campaigns = listings.sent_campaigns(read_table(spark, tables, "campaign_pages"))
+    counts = {r.report: r.rows for r in
+              refresh.report_refresh(spark, events, campaigns, f"{scratch}/r").collect()}
+    for name in refresh.REPORT_NAMES:
+        written = spark.read.parquet(f"{scratch}/r/{name}")
+        direct = getattr(jobs, f"{name}_job")(spark, tables)
+        assert bag(written.collect()) == bag(direct.collect()) and counts[name] == written.count()
+    assert not path_exists(spark, f"{scratch}/r/_pairs")
