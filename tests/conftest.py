@@ -11,7 +11,11 @@ TABLES = ("fetch_periods", "contact_pages", "campaign_pages", "stat_responses",
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """A sample folder under TEST_DATA_DIR; tests needing an absent one are skipped."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"sample tables {name} are not under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
