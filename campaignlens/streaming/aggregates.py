@@ -34,13 +34,19 @@ def _bucket(col: str, buckets: int):
 def start_monthly_opens(spark: SparkSession, events_path: str, campaigns: DataFrame,
                         result_path: str, checkpoint_path: str, file_glob: str | None = None,
                         start: str = DEFAULT_START, end: str = EXPORT_END,
-                        available_now: bool = True) -> StreamingQuery:
-    """Monthly opens per contact and UTC send month, maintained from an event stream."""
+                        available_now: bool = True,
+                        buckets: int = RESULT_BUCKETS) -> StreamingQuery:
+    """Monthly opens per contact and UTC send month, maintained from an event stream.
+
+    The result table is split into ``buckets`` hash buckets of the contact; a
+    batch rewrites only the buckets holding changed keys, so more buckets mean
+    smaller rewrites for large results.
+    """
     stream = read_stream(spark, events_path, schemas.EVENTS, file_glob)
-    buckets = campaign_buckets(filter_sent_range(campaigns, start, end)).select(
+    months = campaign_buckets(filter_sent_range(campaigns, start, end)).select(
         F.col("id").alias("campaignId"), "month")
     pairs = (stream.where(F.col("type") == F.lit("opened"))
-             .select("contactId", "campaignId").join(buckets, "campaignId"))
+             .select("contactId", "campaignId").join(months, "campaignId"))
     totals = pairs.groupBy("contactId", "month").agg(F.count(F.lit(1)).alias("total"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -48,7 +54,7 @@ def start_monthly_opens(spark: SparkSession, events_path: str, campaigns: DataFr
             "contactId", "month", "total",
             threshold_flag("total", 1).alias("open_1"),
             threshold_flag("total", 5).alias("open_5"),
-            _bucket("contactId", RESULT_BUCKETS).alias("bucket"))
+            _bucket("contactId", buckets).alias("bucket"))
         sinks.merge_partitions(batch.sparkSession, updates, result_path,
                                f"{checkpoint_path}/_merge/{epoch}", ("contactId", "month"),
                                ("bucket",))
@@ -71,12 +77,14 @@ def _is(kind: str):
 def start_campaign_engagement(spark: SparkSession, events_path: str, campaigns: DataFrame,
                               result_path: str, checkpoint_path: str,
                               file_glob: str | None = None,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True,
+                              buckets: int = RESULT_BUCKETS) -> StreamingQuery:
     """Per-campaign reach, openers and clickers (exact), maintained from an event stream.
 
     The streaming state is one row per campaign and contact; distinct counts
     per campaign are recomputed, in each batch, only for the campaigns whose
-    contacts changed, from the merged per-pair table.
+    contacts changed, from the merged per-pair table.  Both tables are split
+    into ``buckets`` hash buckets of the campaign.
     """
     stream = read_stream(spark, events_path, schemas.EVENTS, file_glob)
     sent_ids = campaigns.select(F.col("id").alias("campaignId")).distinct()
@@ -93,7 +101,7 @@ def start_campaign_engagement(spark: SparkSession, events_path: str, campaigns:
     def merge(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         staging = f"{checkpoint_path}/_merge/{epoch}"
-        updates = batch.withColumn("bucket", _bucket("campaignId", RESULT_BUCKETS))
+        updates = batch.withColumn("bucket", _bucket("campaignId", buckets))
         sinks.merge_partitions(session, updates, pairs_path, f"{staging}/pairs",
                                ("campaignId", "contactId"), ("bucket",))
         # Semi-joining on the bucket too lets partition pruning skip the
