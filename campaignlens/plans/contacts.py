@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +88,9 @@ def heavy_contacts(events: DataFrame, min_share: float = 0.01) -> DataFrame:
         F.count_if(_is(OPENED)).alias("opened"),
         F.count_if(_is(DELIVERED)).alias("delivered"),
     )
-    return per.where(F.col("rows") >= F.lit(min_share * total)).select(
+    # Decimal arithmetic, so a count exactly at the share boundary is kept.
+    bound = F.lit(Decimal(repr(min_share))) * F.lit(total)
+    return per.where(F.col("rows") >= bound).select(
         "contactId", "rows",
         (F.col("rows") / F.lit(total)).cast("double").alias("share"),
         F.when(F.col("delivered") > 0, F.col("opened") / F.col("delivered"))

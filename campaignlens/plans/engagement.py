@@ -9,6 +9,8 @@ whole in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +93,8 @@ def frequent_links(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     clicks = valid_clicks(events)
     per_link = clicks.groupBy("link").agg(F.count(F.lit(1)).alias("rows"))
     total = clicks.count()
-    return per_link.where(F.col("rows") >= F.lit(min_share * total)).select(
+    bound = F.lit(Decimal(repr(min_share))) * F.lit(total)
+    return per_link.where(F.col("rows") >= bound).select(
         "link", F.col("rows").cast("double").alias("est_rows"))
 
 
