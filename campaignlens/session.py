@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs stage intermediate tables there, so that every executor can read
-    them and a lost executor does not lose them.
+    them and a lost executor does not lose them.  A local session without the
+    setting gets a new temporary folder; on a cluster the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.split("[")[0] == "local":
+        base = tempfile.mkdtemp(prefix="campaignlens-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise ValueError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors")
