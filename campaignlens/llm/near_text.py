@@ -8,9 +8,10 @@ agree in a part that is not empty.  Sets that share such a part are candidates.
 
 First, one cheap exact test removes most documents: of half of all shingles,
 chosen by hash, a document with a partner has at most a quarter of its size
-that no other document holds.  Candidates are then compared exactly, each with
-one member of its part, in rounds with other members, until every part lies in
-one component.  Only parts that still do not are compared pair by pair.
+that no other document holds.  Candidates are then compared exactly.  In a
+few rounds every document meets one member of its parts, which connects large
+groups without forming their pairs.  Documents that share a part but are not
+connected by then are compared pair by pair, unless their sketches rule it out.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from campaignlens.llm.texts import (LOWER, in_chunks, mix, shingles, span_hashes
 from campaignlens.session import new_run_dir
 
 WIDTH = 5
-#: Rounds in which every part is compared with one of its members.
+#: Rounds in which every document is compared with one member of its parts.
 ROUNDS = 3
 #: Sets up to this many rows are sent to every executor instead of shuffling the texts.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -137,8 +138,8 @@ def parts_of(band: int) -> int:
     return parts
 
 
-def sketch_parts(found: np.ndarray) -> np.ndarray:
-    """Keys of the filled sketch parts of one set, for each band a partner may lie in."""
+def sketch_parts(found: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each band a partner may lie in, with the keys of the set's filled sketch parts there."""
     keys = []
     for band in {band_of(len(found)), band_of(len(found) * 4 // 3)}:
         part = mix(found) % np.uint64(parts_of(band))
@@ -146,8 +147,8 @@ def sketch_parts(found: np.ndarray) -> np.ndarray:
         part = part[order]
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         folded = np.bitwise_xor.reduceat(found[order], first)
-        keys.append(mix(mix(folded) + part[first] * np.uint64(1 << 8) + np.uint64(band)))
-    return np.concatenate(keys)
+        keys.append((band, mix(mix(folded) + part[first] * np.uint64(1 << 8) + np.uint64(band))))
+    return keys
 
 
 def _similar(batches):
@@ -168,9 +169,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs ``a``, ``b`` that are similar enough, compared shingle by shingle."""
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("set").alias("set_b"))
-    sized = pairs.join(left.drop("set_a"), "a").join(right.drop("set_b"), "b")
-    fitting = sized.filter("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)").select("a", "b")
-    return (fitting.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b")
+    return (pairs.join(left, "a").join(right, "b")
+            .filter("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
+            .select("a", "b", "set_a", "set_b")
             .mapInArrow(_similar, "a long, b long"))
 
 
@@ -195,55 +196,74 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
     def to_parts(batches):
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                keys = [sketch_parts(np.frombuffer(s.as_buffer(), "<u8")) for s in part.column("set")]
-                node = np.repeat(part.column("node").to_numpy(), [len(k) for k in keys])
+                rows = batch.slice(first, 512)
+                found = [(node, n, band, keys) for node, n, packed in
+                         zip(*(rows.column(c) for c in ("node", "n", "set")))
+                         for band, keys in sketch_parts(np.frombuffer(packed.as_buffer(), "<u8"))]
+                sizes = [len(keys) for *_, keys in found]
+                node, n, band = (np.repeat([x[k] if k == 2 else x[k].as_py() for x in found], sizes)
+                                 for k in range(3))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(node)],
-                    names=["part", "node"])
-
-    held = sets.select("node", "set").mapInArrow(to_parts, "part long, node long")
-    # A part is described by its members: equal lists would give the same comparisons.
-    shared = held.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast(
-        "decimal(20,0)")).alias("members")).filter("n > 1")
-    one_each = shared.groupBy("members", "n").agg(F.min("part").alias("part")).select("part")
+                    [pa.array(np.concatenate([x[3] for x in found]).view(np.int64)),
+                     pa.array(node), pa.array(n), pa.array(band),
+                     pa.array(np.repeat(sizes, sizes))],
+                    names=["part", "node", "n", "band", "filled"])
+
+    held = sets.mapInArrow(to_parts, "part long, node long, n long, band long, filled long")
+    # Parts with the same members give the same comparisons; one of them stands for all.
+    shared = (held.groupBy("part", "band").agg(
+        F.count("*").alias("members"),
+        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who")).filter("members > 1"))
+    one_each = shared.groupBy("who", "members", "band").agg(
+        F.min("part").alias("part"), F.count("*").alias("weight")).select("part", "weight")
     held.join(one_each, "part").write.parquet(f"{path}/parts")
     parts = spark.read.parquet(f"{path}/parts")
 
-    found, tried, labels = None, None, None
+    labels = None
     for turn in range(ROUNDS + 1):
         labelled = parts.withColumn("component", F.col("node")) if labels is None else (
             parts.join(labels, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-        order = F.xxhash64(F.lit(turn), "node")
-        heads = (labelled.groupBy("part").agg(
-            F.min_by(F.struct("node", "component"), order).alias("head"),
-            F.min("component").alias("low"), F.max("component").alias("high"))
-            .filter("low < high"))
-        if turn < ROUNDS:
-            pairs = labelled.join(heads, "part").filter("component <> head.component").select(
-                F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b"))
-        else:
-            left = labelled.join(heads.select("part"), "part")
-            pairs = (left.select("part", F.col("node").alias("a"), F.col("component").alias("c"))
-                     .join(left.select("part", F.col("node").alias("b"), F.col("component").alias("d")),
-                           "part").filter("a < b and c <> d").select("a", "b"))
-        pairs = pairs.distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs.write.parquet(f"{path}/pairs/turn={turn}")
-        tried = spark.read.parquet(f"{path}/pairs").select("a", "b")
-        new = spark.read.parquet(f"{path}/pairs/turn={turn}")
-        if new.isEmpty():
-            if turn < ROUNDS:
-                continue
-            break
-        similar(new, sets).write.parquet(f"{path}/links/turn={turn}")
-        found = spark.read.parquet(f"{path}/links").select("a", "b")
-        labels = components(found)
+        pairs = _pivot_pairs(labelled, turn) if turn < ROUNDS else _open_pairs(labelled)
+        similar(pairs, sets).write.parquet(f"{path}/links/turn={turn}")
+        labels = components(spark.read.parquet(f"{path}/links").select("a", "b"))
     return labels
 
 
+def _pivot_pairs(labelled: DataFrame, turn: int) -> DataFrame:
+    """Every node with the member it shares most parts with, of one member picked per part."""
+    order = F.xxhash64(F.lit(turn), "node")
+    heads = (labelled.groupBy("part").agg(
+        F.min_by(F.struct("node", "component"), order).alias("head"),
+        F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high"))
+    best = (labelled.join(heads, "part").filter("component <> head.component")
+            .groupBy("node", F.col("head.node").alias("head")).agg(F.sum("weight").alias("shared"))
+            .groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("head")))
+    return best.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
+
+
+def _open_pairs(labelled: DataFrame) -> DataFrame:
+    """All pairs that share a part, are not connected yet and may still be similar.
+
+    Sketches that differ in more parts than similar sets can differ in shingles
+    rule a pair out.
+    """
+    split = (labelled.groupBy("part").agg(F.min("component").alias("low"),
+                                          F.max("component").alias("high"))
+             .filter("low < high").select("part"))
+    rows = labelled.join(split, "part")
+    left, right = (rows.select("part", "band", "weight", *(F.col(c).alias(f"{c}_{side}") for c in
+                                                          ("node", "n", "filled", "component")))
+                   for side in "ab")
+    return (left.join(right.drop("band", "weight"), "part")
+            .filter("node_a < node_b and component_a <> component_b "
+                    "and 100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
+            .groupBy("node_a", "node_b", "band", "n_a", "n_b", "filled_a", "filled_b")
+            .agg(F.sum("weight").alias("shared"))
+            .filter("greatest(filled_a, filled_b) - shared <= floor((n_a + n_b) / 7)")
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def group(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``component`` of every document.
 

@@ -30,7 +30,11 @@ ANCHOR = 16
 CHOICES = LENGTH - ANCHOR + 1
 AROUND = ANCHOR + 2 * (CHOICES - 1)
 
-_CONTEXT = np.dtype([("start", "<i4"), ("size", "u1"), ("doc", "<i8"), ("text", "u1", AROUND)])
+#: A bucket's contexts are sorted in this many groups, by anchor, to bound memory.
+GROUPS = 8
+
+_CONTEXT = np.dtype([("group", "u1"), ("start", "<i4"), ("size", "u1"), ("doc", "<i8"),
+                     ("text", "u1", AROUND)])
 _RANGE = np.dtype([("start", "<i4"), ("end", "<i4")])
 _CHUNK = "chunk long, docs binary, edges binary, text binary, data binary"
 
@@ -145,6 +149,7 @@ def _contexts(buckets: int):
         pick = pick[np.argsort(hashes[pick], kind="stable")]
         start, end = start[pick], end[pick]
         records = np.zeros(len(pick), _CONTEXT)
+        records["group"] = hashes[pick] % np.uint64(GROUPS)
         records["start"], records["size"], records["doc"] = start, end - start, docs[row[pick]]
         inside = np.arange(AROUND) < (end - start)[:, None]
         around = np.minimum(start[:, None] + np.arange(AROUND), max(len(data) - 1, 0))
@@ -197,8 +202,14 @@ def _compare(table: pa.Table) -> pa.Table:
     parts = [np.frombuffer(zstandard.decompress(x.as_buffer()), _CONTEXT)
              for x in table.column("data")]
     chunk = np.repeat(table.column("chunk").to_numpy(), [len(p) for p in parts])
-    ranges, context = repeated_ranges(np.concatenate(parts))
-    return _by_chunk(ranges, chunk[context])
+    contexts = np.concatenate(parts)
+    found, source = [], []
+    for group in range(GROUPS):
+        own = np.flatnonzero(contexts["group"] == group)
+        ranges, context = repeated_ranges(contexts[own])
+        found.append(ranges)
+        source.append(chunk[own[context]])
+    return _by_chunk(np.concatenate(found), np.concatenate(source))
 
 
 def _remove(table: pa.Table) -> pa.Table:
