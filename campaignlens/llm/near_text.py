@@ -11,7 +11,8 @@ chosen by hash, a document with a partner has at most a quarter of its size
 that no other document holds.  Candidates are then compared exactly.  In a
 few rounds every document meets one member of its parts, which connects large
 groups without forming their pairs.  Documents that share a part but are not
-connected by then are compared pair by pair, unless their sketches rule it out.
+connected by then are compared pair by pair.  Only the rarest parts of a sketch
+are looked at, just enough that a similar pair must still meet in one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm import exchange
@@ -107,12 +108,19 @@ def lonely_shingles(docs: DataFrame) -> DataFrame:
         alone[:-1] &= hashes[1:] != hashes[:-1]
         pick = order[alone]
         pick = pick[records["place"][pick] >= 0]
-        row, n = np.unique(chunk[pick] + records["place"][pick], return_counts=True)
-        return pa.table({"row": row, "lonely": n})
+        pick = pick[np.argsort(chunk[pick], kind="stable")]
+        cut = exchange.cut(records["place"][pick], chunk[pick], 0)
+        return pa.table({"chunk": cut.column("bucket"), "data": cut.column("data")})
+
+    def total(table: pa.Table) -> pa.Table:
+        n = np.bincount(np.concatenate([np.frombuffer(x.as_buffer(), "<i2")
+                                        for x in table.column("data")]))
+        place = np.flatnonzero(n)
+        return pa.table({"row": table.column("chunk")[0].as_py() + place, "lonely": n[place]})
 
     return (_texts(docs).select("row", "text").mapInArrow(send, exchange.SCHEMA)
-            .groupBy("bucket").applyInArrow(count, "row long, lonely long")
-            .groupBy("row").agg(F.sum("lonely").alias("lonely")))
+            .groupBy("bucket").applyInArrow(count, "chunk long, data binary")
+            .groupBy("chunk").applyInArrow(total, "row long, lonely long"))
 
 
 def band_of(size: int) -> int:
@@ -215,8 +223,8 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
         F.count("*").alias("members"),
         F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who")).filter("members > 1"))
     one_each = shared.groupBy("who", "members", "band").agg(
-        F.min("part").alias("part"), F.count("*").alias("weight")).select("part", "weight")
-    held.join(one_each, "part").write.parquet(f"{path}/parts")
+        F.min("part").alias("part"), F.count("*").alias("weight"))
+    _rarest(held.join(one_each.drop("who", "band"), "part")).write.parquet(f"{path}/parts")
     parts = spark.read.parquet(f"{path}/parts")
 
     labels = None
@@ -230,6 +238,20 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
     return labels
 
 
+def _rarest(parts: DataFrame) -> DataFrame:
+    """Of each set's parts the rarest ones, as many as a similar set can differ in, and one more.
+
+    A similar set differs from one of ``n`` shingles in at most n / 3 of them, so
+    two similar sets share a part among these.  Parts that no other set has are
+    the rarest of all; a set with too many of them has no partner.
+    """
+    of_set = Window.partitionBy("node", "band")
+    ahead = (F.col("filled") - F.sum("weight").over(of_set)
+             + F.sum("weight").over(of_set.orderBy("members", "part")) - F.col("weight"))
+    return parts.withColumn("ahead", ahead).filter("ahead <= floor(n / 3)").select(
+        "part", "node", "n", "weight")
+
+
 def _pivot_pairs(labelled: DataFrame, turn: int) -> DataFrame:
     """Every node with the member it shares most parts with, of one member picked per part."""
     order = F.xxhash64(F.lit(turn), "node")
@@ -243,24 +265,16 @@ def _pivot_pairs(labelled: DataFrame, turn: int) -> DataFrame:
 
 
 def _open_pairs(labelled: DataFrame) -> DataFrame:
-    """All pairs that share a part, are not connected yet and may still be similar.
-
-    Sketches that differ in more parts than similar sets can differ in shingles
-    rule a pair out.
-    """
+    """All pairs that share a part, are not connected yet and have similar sizes."""
     split = (labelled.groupBy("part").agg(F.min("component").alias("low"),
                                           F.max("component").alias("high"))
              .filter("low < high").select("part"))
     rows = labelled.join(split, "part")
-    left, right = (rows.select("part", "band", "weight", *(F.col(c).alias(f"{c}_{side}") for c in
-                                                          ("node", "n", "filled", "component")))
-                   for side in "ab")
-    return (left.join(right.drop("band", "weight"), "part")
+    left, right = (rows.select("part", *(F.col(c).alias(f"{c}_{side}")
+                                         for c in ("node", "n", "component"))) for side in "ab")
+    return (left.join(right, "part")
             .filter("node_a < node_b and component_a <> component_b "
                     "and 100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
-            .groupBy("node_a", "node_b", "band", "n_a", "n_b", "filled_a", "filled_b")
-            .agg(F.sum("weight").alias("shared"))
-            .filter("greatest(filled_a, filled_b) - shared <= floor((n_a + n_b) / 7)")
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 

@@ -31,7 +31,9 @@ CHOICES = LENGTH - ANCHOR + 1
 AROUND = ANCHOR + 2 * (CHOICES - 1)
 
 #: A bucket's contexts are sorted in this many groups, by anchor, to bound memory.
-GROUPS = 8
+GROUPS = 16
+#: Bytes of text in a chunk.
+CHUNK = 1 << 20
 
 _CONTEXT = np.dtype([("group", "u1"), ("start", "<i4"), ("size", "u1"), ("doc", "<i8"),
                      ("text", "u1", AROUND)])
@@ -75,7 +77,7 @@ def _rows(docs: DataFrame) -> DataFrame:
 def _ask(buckets: int):
     """Distinct anchors of each chunk; the last bit tells whether two of its texts have one."""
     def run(batches):
-        for part in in_chunks(batches):
+        for part in in_chunks(batches, size=CHUNK):
             _, hashes, row = anchors(*text_bytes(part.column("text")))
             order = np.lexsort((row, hashes | np.uint64(1)))
             hashes, row = (hashes | np.uint64(1))[order], row[order]
@@ -109,7 +111,7 @@ def _by_chunk(records: np.ndarray, chunk: np.ndarray) -> pa.Table:
 
 def _texts(batches):
     """Chunks of compressed text with the ids and edges of their documents."""
-    for part in in_chunks(batches):
+    for part in in_chunks(batches, size=CHUNK):
         data, edges = text_bytes(part.column("text"))
         yield pa.RecordBatch.from_arrays(
             [part.column("row").slice(0, 1),
