@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 ISO_TIME_PATTERN = (
     r"^\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
     r"(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
-    r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?$"
+    r"(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)?)?\z"
 )
 
 _SECONDS_PER_DAY = 86_400

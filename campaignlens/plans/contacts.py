@@ -52,7 +52,7 @@ def unreached_contacts(contact_pages: DataFrame, events: DataFrame) -> DataFrame
     """Listed contacts without any delivery, with their e-mail blacklist flag."""
     listed = listings.contact_elements(contact_pages, "emailBlacklisted").groupBy(
         "contactId").agg(F.max("emailBlacklisted").alias("email_blacklisted"))
-    reached = events.where(_is(DELIVERED)).select("contactId")
+    reached = events.where(F.col("type") == F.lit(DELIVERED)).select("contactId").distinct()
     return listed.join(reached, "contactId", "left_anti")
 
 
@@ -102,11 +102,11 @@ def blacklisted_deliveries(contact_pages: DataFrame, events: DataFrame) -> DataF
     """Deliveries to contacts flagged e-mail blacklisted on at least one listing."""
     flagged = listings.contact_elements(contact_pages, "emailBlacklisted").where(
         F.coalesce(F.col("emailBlacklisted"), F.lit(False))).select("contactId")
-    deliveries = events.where(_is(DELIVERED)).join(flagged, "contactId", "left_semi")
-    return deliveries.groupBy("contactId").agg(
+    deliveries = events.where(F.col("type") == F.lit(DELIVERED)).groupBy("contactId").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("campaignId").alias("campaigns"),
     )
+    return deliveries.join(flagged, "contactId", "left_semi")
 
 
 def opens_per_contact_histogram(events: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def city_mailings_without_city(events: DataFrame, campaign_pages: DataFrame,
     without_city = (listings.contact_elements(contact_pages, "attributes")
                     .groupBy("contactId").agg(F.bool_and(no_city_listing).alias("none"))
                     .where("none").select("contactId"))
-    deliveries = (events.where(_is(DELIVERED)).select("contactId", "campaignId")
+    deliveries = (events.where(F.col("type") == F.lit(DELIVERED)).select("contactId", "campaignId")
                   .join(city_ids, "campaignId", "left_semi")
                   .join(without_city, "contactId", "left_semi"))
     return deliveries.groupBy("campaignId").agg(

@@ -27,7 +27,7 @@ def _is(kind: str):
 
 def valid_clicks(events: DataFrame) -> DataFrame:
     """Click rows whose link is neither null, empty nor the legacy text ``NULL``."""
-    return events.where(_is(CLICKED) & F.col("link").isNotNull()
+    return events.where((F.col("type") == F.lit(CLICKED)) & F.col("link").isNotNull()
                         & ~F.col("link").isin("", "NULL"))
 
 

@@ -19,9 +19,19 @@ REQUEST_KEY = ("contactId", "startDate", "endDate")
 
 
 def parse_body(body, schema: T.StructType = schemas.STAT_BODY) -> Column:
-    """The body parsed with ``schema``; a body that is not a JSON object fails the job."""
+    """The body parsed with ``schema``; a body that is not one JSON object fails the job.
+
+    The parser stops after the first value of a text and takes an empty text for
+    null.  So the body is parsed as the only element of an array, which an empty
+    body, a second value or text after the first would break.
+    """
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, schema, {"mode": "FAILFAST"})
+    listed = F.from_json(F.concat(F.lit('{"b":['), col, F.lit("]}")),
+                         T.StructType([T.StructField("b", T.ArrayType(schema))]),
+                         {"mode": "FAILFAST"})
+    whole = F.transform(F.array(listed["b"]), lambda b: F.when(F.size(b) == 1, b[0]).when(
+        col.isNotNull(), F.raise_error(F.lit("a response body is not one JSON object"))))
+    return whole[0]
 
 
 def body_subschema(*arrays: str) -> T.StructType:

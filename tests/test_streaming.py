@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import pytest
+
 from campaignlens import schemas
 from campaignlens.plans import engagement, reports
 from campaignlens.plans.export import export_event_rows
 from campaignlens.sources.tables import read_events, read_table
 from campaignlens.sources import listings
-from campaignlens.streaming import aggregates, ingest
+from campaignlens.sources.responses import parse_body
+from campaignlens.streaming import aggregates, ingest, jobs
 from conftest import data_dir
 from helpers import bag
 
@@ -59,3 +62,21 @@ def test_ingest_stops_on_malformed_body(spark, scratch):
     except Exception:
         failed = True
     assert failed
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    source = data_dir("sf0.001")
+    for table in ("campaign_events", "campaign_pages", "stat_responses"):
+        (spark.read.parquet(f"{source}/{table}.parquet").repartition(3)
+         .write.parquet(f"{scratch}/{table}.parquet"))
+    for job in (jobs.stream_event_ingest_job, jobs.stream_monthly_opens_job):
+        rows, single = (sorted(map(str, job(spark, d).collect())) for d in (scratch, source))
+        assert rows and rows == single
+
+
+@pytest.mark.parametrize("body", ["", "  ", "{} trailing", "{}{}", '{"delivered":[]}]'])
+def test_invalid_bodies_fail(spark, body):
+    # The bodies are made up: truncated or joined downloads.
+    row = spark.createDataFrame([(body,)], "body string")
+    with pytest.raises(Exception):
+        row.select(parse_body("body")).collect()
