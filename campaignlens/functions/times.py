@@ -68,11 +68,15 @@ def epoch_seconds(c) -> Column:
 
 
 def epoch_nanos(c) -> Column:
-    """UTC nanoseconds since 1970-01-01 of valid text, exact for 9-digit fractions."""
+    """UTC nanoseconds since 1970-01-01 of valid text, exact for 9-digit fractions.
+
+    A decimal, since a BIGINT only reaches the years 1677 to 2262.
+    """
     text = _col(c)
     fraction = F.regexp_extract(text, r"^.{19}\.(\d{1,9})", 1)
     sub_micro = F.substring(F.rpad(fraction, 9, "0"), 7, 3).try_cast("long")
-    return epoch_micros(text) * 1000 + F.coalesce(sub_micro, F.lit(0))
+    nanos = epoch_micros(text).cast("decimal(19,0)") * 1000 + F.coalesce(sub_micro, F.lit(0))
+    return nanos.cast("decimal(22,0)")
 
 
 def utc_date(c) -> Column:

@@ -26,7 +26,7 @@ def long_gaps(instants: DataFrame, key_cols, instant_col: str, min_gap: int) ->
         raise ValueError("min_gap must be positive")
     key_cols = list(key_cols)
     t = F.col(instant_col)
-    buckets = instants.groupBy(*key_cols, F.floor(t / F.lit(min_gap)).alias("__b")).agg(
+    buckets = instants.groupBy(*key_cols, (t - F.pmod(t, F.lit(min_gap))).alias("__b")).agg(
         F.min(t).alias("__first"), F.max(t).alias("__last"))
     order = Window.partitionBy(*key_cols).orderBy("__b")
     gaps = buckets.withColumn("gap", F.col("__first") - F.lag("__last").over(order))

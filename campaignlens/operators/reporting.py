@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 from campaignlens.functions import threshold_flag
 
 
+# Campaign rows (an id and a few short columns, under 100 bytes each) that are
+# sent to every executor; beyond it the join strategy is left to Spark.
+MAX_BROADCAST_CAMPAIGNS = 500_000
+
+
+def small_side(campaigns: DataFrame, max_rows: int = MAX_BROADCAST_CAMPAIGNS) -> DataFrame:
+    """``campaigns``, marked for broadcast when their row count is checked to be small.
+
+    Spark estimates the campaign side from the size of its files, most of which
+    is HTML that no report reads, and would shuffle all events instead.
+    """
+    return F.broadcast(campaigns) if campaigns.count() <= max_rows else campaigns
+
+
 def filter_event_type(events: DataFrame, event_type: str) -> DataFrame:
     """Rows whose ``type`` equals ``event_type`` exactly (case-sensitive)."""
     return events.where(F.col("type") == F.lit(event_type))
@@ -40,9 +54,12 @@ def join_events_campaigns(events: DataFrame, campaign_buckets: DataFrame,
     ``campaign_buckets`` holds ``id`` and the campaign-side columns to carry.
     A campaign listed twice pairs twice.  With the date filter applied to the
     campaign side, a left join would keep only matched rows anyway, so the
-    default is the inner join.
+    default is the inner join.  A campaign column that the events have too gets
+    the prefix ``campaign``: ``type`` becomes ``campaignType``.
     """
-    right = campaign_buckets.withColumnRenamed("id", "campaignId")
+    names = {c: f"campaign{c[0].upper()}{c[1:]}" for c in campaign_buckets.columns
+             if c == "id" or c in events.columns}
+    right = small_side(campaign_buckets.withColumnsRenamed(names | {"id": "campaignId"}))
     return events.join(right, "campaignId", how)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions import has_marker
+from campaignlens.operators.reporting import small_side
 from campaignlens.plans import oracle
 from campaignlens.sources import listings
 
@@ -126,12 +127,13 @@ def city_mailings_without_city(events: DataFrame, campaign_pages: DataFrame,
     without_city = (listings.contact_elements(contact_pages, "attributes")
                     .groupBy("contactId").agg(F.bool_and(no_city_listing).alias("none"))
                     .where("none").select("contactId"))
-    deliveries = (events.where(F.col("type") == F.lit(DELIVERED)).select("contactId", "campaignId")
-                  .join(city_ids, "campaignId", "left_semi")
+    deliveries = (events.where(F.col("type") == F.lit(DELIVERED))
+                  .join(small_side(city_ids.distinct()), "campaignId", "left_semi")
+                  .groupBy("campaignId", "contactId").agg(F.count(F.lit(1)).alias("rows"))
                   .join(without_city, "contactId", "left_semi"))
     return deliveries.groupBy("campaignId").agg(
-        F.count_distinct("contactId").alias("contacts"),
-        F.count(F.lit(1)).alias("deliveries"),
+        F.count(F.lit(1)).alias("contacts"),
+        F.sum("rows").alias("deliveries"),
     )
 
 

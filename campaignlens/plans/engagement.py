@@ -32,10 +32,12 @@ def valid_clicks(events: DataFrame) -> DataFrame:
 
 
 def campaign_engagement(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per sent campaign with events: reach, openers, clickers, rows and unique rates."""
+    """Per sent campaign with events: reach, openers, clickers, rows and unique rates.
+
+    Events are reduced to one row per campaign before the join with the sent ones.
+    """
     sent_ids = campaigns.select(F.col("id").alias("campaignId")).distinct()
-    ev = events.join(sent_ids, "campaignId", "left_semi")
-    pair = ev.groupBy("campaignId", "contactId").agg(
+    pair = events.groupBy("campaignId", "contactId").agg(
         F.max(_is(DELIVERED).cast("int")).alias("d"),
         F.max(_is(OPENED).cast("int")).alias("o"),
         F.max(_is(CLICKED).cast("int")).alias("c"),
@@ -48,7 +50,7 @@ def campaign_engagement(events: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.sum("c").cast("long").alias("clickers"),
         F.sum("open_rows").cast("long").alias("open_rows"),
         F.sum("click_rows").cast("long").alias("click_rows"),
-    )
+    ).join(sent_ids, "campaignId", "left_semi")
     reach = F.col("delivered_contacts")
     return per.select(
         "*",
@@ -158,14 +160,14 @@ def send_hour_response(events: DataFrame, campaigns: DataFrame) -> DataFrame:
         "campaignId",
         F.floor(F.pmod("send_s", F.lit(86400)) / 3600).cast("int").alias("send_hour"),
         F.when(F.col("city"), F.lit(VILLE)).otherwise(F.lit(ACTU)).alias("type_mailing"))
-    pairs = events.join(sends.select("campaignId"), "campaignId", "left_semi").groupBy(
-        "campaignId", "contactId").agg(
+    pairs = events.groupBy("campaignId", "contactId").agg(
         F.max(_is(DELIVERED)).alias("d"), F.max(_is(OPENED)).alias("o"))
-    delivered = pairs.where("d").join(sends, "campaignId")
-    per = delivered.groupBy("send_hour", "type_mailing").agg(
-        F.count_distinct("campaignId").alias("campaigns"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if("o").alias("opened"),
+    per_campaign = pairs.where("d").groupBy("campaignId").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_if("o").alias("opened"))
+    per = per_campaign.join(sends, "campaignId").groupBy("send_hour", "type_mailing").agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("opened").alias("opened"),
     )
     return per.withColumn("open_rate", (F.col("opened") / F.col("deliveries")).cast("double"))
 

@@ -79,11 +79,13 @@ def error_responses(responses: DataFrame) -> DataFrame:
 def latest_usable_responses(responses: DataFrame) -> DataFrame:
     """Per request, the usable response with the greatest ``fetched_at``.
 
-    Ties on ``fetched_at`` go to the greatest body in code-point order.  One
+    Ties on ``fetched_at`` go to the greatest body in code-point order.  A
+    malformed body fails the job, whether or not it is the latest.  One
     aggregation with partial aggregation: each task keeps only its best
     candidate per request before the shuffle.
     """
-    usable = responses.where(is_usable_body("body"))
+    well_formed = parse_body("body", schemas.ERROR_BODY).isNotNull()
+    usable = responses.where(well_formed).where(is_usable_body("body"))
     best = usable.groupBy(*REQUEST_KEY).agg(
         F.max(F.struct("fetched_at", "body")).alias("best"))
     return best.select(*REQUEST_KEY, F.col("best.fetched_at").alias("fetched_at"),

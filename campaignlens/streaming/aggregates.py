@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from campaignlens import schemas
@@ -65,9 +66,16 @@ def start_monthly_opens(spark: SparkSession, events_path: str, campaigns: DataFr
     return writer.start()
 
 
+def _read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The result table of a stream; empty when no batch has written a row yet."""
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*T.StructType.fromDDL(schema).names)
+
+
 def read_monthly_opens(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select("contactId", "month", "total", "open_1",
-                                                  "open_5")
+    return _read_result(spark, result_path, "contactId BIGINT, month DATE, total BIGINT, "
+                                            "open_1 INT, open_5 INT")
 
 
 def _is(kind: str):
@@ -107,7 +115,7 @@ def start_campaign_engagement(spark: SparkSession, events_path: str, campaigns:
         # Semi-joining on the bucket too lets partition pruning skip the
         # bucket folders that no changed campaign hashes to.
         touched = updates.select("campaignId", "bucket").distinct()
-        all_pairs = session.read.parquet(pairs_path)
+        all_pairs = session.read.schema(updates.schema).parquet(pairs_path)
         per = all_pairs.join(touched, ["bucket", "campaignId"], "left_semi").groupBy(
             "campaignId", "bucket").agg(
             F.sum("d").cast("long").alias("delivered_contacts"),
@@ -131,6 +139,7 @@ def start_campaign_engagement(spark: SparkSession, events_path: str, campaigns:
 
 
 def read_campaign_engagement(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(
-        "campaignId", "delivered_contacts", "openers", "clickers", "open_rows", "click_rows",
-        "open_rate", "click_rate")
+    return _read_result(spark, result_path,
+                        "campaignId BIGINT, delivered_contacts BIGINT, openers BIGINT, "
+                        "clickers BIGINT, open_rows BIGINT, click_rows BIGINT, "
+                        "open_rate DOUBLE, click_rate DOUBLE")

@@ -3,7 +3,7 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from campaignlens.plans import jobs
+from campaignlens.plans import jobs, models
 from conftest import data_dir
 
 
@@ -35,3 +35,24 @@ def test_segments_cover_contacts_and_rank_by_engagement(spark):
     means = [r[1] for r in seg.groupBy("segment").agg(F.avg("open_rate")).orderBy("segment")
              .collect()]
     assert len(means) == 4 and means == sorted(means)
+
+
+def test_history_holds_only_what_happened_before_the_send(spark):
+    campaigns = spark.createDataFrame(
+        [(1, "2022-01-01", "a"), (2, "2022-02-01", "b"), (3, "2022-07-01", "c")],
+        "id long, sentDate string, subject string")
+    events = spark.createDataFrame(
+        [(9, c, "2022-01-01", "delivered") for c in (1, 2, 3)] + [(9, 1, "2022-06-01", "opened")],
+        "contactId long, campaignId long, time string, type string")
+    rows = models.propensity_features(events, campaigns).collect()
+    assert {r.campaignId: (r.prior_deliveries, r.prior_open_rate, r.label) for r in rows} == {
+        1: (0.0, 0.0, 1.0), 2: (1.0, 0.0, 0.0), 3: (2.0, 0.5, 0.0)}
+
+
+def test_profiles_hold_plain_counts(spark):
+    events = spark.createDataFrame(
+        [(9, c, "2022-01-01T09:00:00Z", "delivered") for c in (1, 2, 3)]
+        + [(9, 1, "2022-01-01T09:00:00Z", "opened")] * 2,
+        "contactId long, campaignId long, time string, type string")
+    row = models.contact_profiles(events).first()
+    assert (row.delivered_campaigns, row.opens_per_opened, row.daytime_share) == (3, 2.0, 1.0)

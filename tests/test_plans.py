@@ -2,6 +2,7 @@
 
 import pytest
 
+from campaignlens.operators.reporting import join_events_campaigns
 from campaignlens.plans import jobs
 from conftest import data_dir
 
@@ -59,3 +60,22 @@ def test_event_rows_are_partially_aggregated_before_shuffles(spark, name):
     for i in shuffles:
         child = "\n".join(lines[i + 1:i + 4])
         assert "HashAggregate" in child, (name, lines[i], child)
+
+
+def test_events_are_not_shuffled_by_campaign(spark):
+    """Even where Spark takes the campaign files for too large to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        for job in (jobs.monthly_opens_job, jobs.loyal_readers_job, jobs.delivered_reach_job):
+            text = plan(job(spark, data_dir("sf0.001")))
+            assert "BroadcastHashJoin" in text and "hashpartitioning(campaignId" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_joined_campaign_columns_have_names_of_their_own(spark):
+    events = spark.createDataFrame([(1, 5, "opened")], "contactId long, campaignId long, type string")
+    campaigns = spark.createDataFrame([(5, "classic")], "id long, type string")
+    row = join_events_campaigns(events, campaigns).first()
+    assert (row.type, row.campaignType) == ("opened", "classic")

@@ -115,6 +115,24 @@ def test_merge_latest_responses(spark, scratch):
     assert again == after
 
 
+def test_merge_keeps_newer_stored_response(spark, scratch):
+    table = f"{scratch}/merged"
+    export.merge_latest_responses(spark, one(spark, WITH_CLICK, fetched=T1), table, f"{scratch}/s1")
+    before = bag(export.read_request_events(spark, table).collect())
+    export.merge_latest_responses(spark, one(spark, NO_CLICK, fetched=T0), table, f"{scratch}/s2")
+    assert bag(export.read_request_events(spark, table).collect()) == before and len(before) == 2
+
+
+def test_merge_refuses_malformed_body(spark, scratch):
+    table = f"{scratch}/merged"
+    export.merge_latest_responses(spark, one(spark, WITH_CLICK), table, f"{scratch}/s1")
+    # Made up: a download that was cut short, older than a good one.
+    cut = one(spark, NO_CLICK, fetched=T1).unionByName(one(spark, '{"delivered": [', fetched=T0))
+    with pytest.raises(Exception):
+        export.merge_latest_responses(spark, cut, table, f"{scratch}/s2")
+    assert export.read_request_events(spark, table).count() == 2
+
+
 def test_merge_latest_campaigns(spark, scratch):
     table = f"{scratch}/campaigns"
     old = campaign_pages(spark, [(1, "sent", "old one"), (2, "sent", "kept")],

@@ -80,3 +80,14 @@ def test_invalid_bodies_fail(spark, body):
     row = spark.createDataFrame([(body,)], "body string")
     with pytest.raises(Exception):
         row.select(parse_body("body")).collect()
+
+
+def test_aggregates_without_opens_are_empty(spark, scratch):
+    events = read_table(spark, data_dir("odd"), "campaign_events").where("type = 'none'")
+    campaigns = listings.sent_campaigns(read_table(spark, data_dir("odd"), "campaign_pages"))
+    events.write.parquet(f"{scratch}/inbox")
+    args = (spark, f"{scratch}/inbox", campaigns)
+    aggregates.start_monthly_opens(*args, f"{scratch}/mo", f"{scratch}/c1").awaitTermination()
+    aggregates.start_campaign_engagement(*args, f"{scratch}/ce", f"{scratch}/c2").awaitTermination()
+    assert aggregates.read_monthly_opens(spark, f"{scratch}/mo").collect() == []
+    assert aggregates.read_campaign_engagement(spark, f"{scratch}/ce").collect() == []

@@ -40,3 +40,9 @@ def test_epoch_nanos_is_exact(spark):
                                 ("2022-01-01T00:00:00.5Z",)], "t string")
     got = [r[0] for r in df.select(epoch_nanos("t")).collect()]
     assert got == [1_000_000_001, 0, 1_640_995_200_500_000_000]
+
+
+def test_epoch_nanos_covers_all_years(spark):
+    df = spark.createDataFrame([("0001-01-01",), ("9999-12-31T23:59:59.999999999Z",)], "t string")
+    got = [r[0] for r in df.select(epoch_nanos("t")).collect()]
+    assert got == [-62_135_596_800 * 10**9, 253_402_300_800 * 10**9 - 1]
