@@ -1,22 +1,24 @@
 """Group documents whose sets of five-word shingles are at least three quarters alike.
 
 Two sets that similar differ in at most (|A| + |B|) / 7 shingles.  Each set is
-folded into a long sketch by XOR, one place per shingle, so the places in which
-two sketches differ never outnumber the shingles in which the sets do.  Cut into
-more parts than that, per band of sizes, the sketches of a similar pair must
-agree in a part that is not empty.  Sets that share such a part are candidates.
+folded by XOR into a sketch with many more parts than shingles, per band of
+sizes.  The parts in which two sketches differ never outnumber the shingles in
+which the sets do, so the sketches of a similar pair must agree in a part that
+is not empty.  Sets that share such a part are candidates.
 
 First, one cheap exact test removes most documents: of half of all shingles,
 chosen by hash, a document with a partner has at most a quarter of its size
 that no other document holds.  Candidates are then compared exactly.  In a
 few rounds every document meets one member of its parts, which connects large
 groups without forming their pairs.  Documents that share a part but are not
-connected by then are compared pair by pair.  Only the rarest parts of a sketch
-are looked at, just enough that a similar pair must still meet in one.
+connected by then are compared pair by pair, unless the parts that each has
+ahead of the shared one already make them too different.  Only the rarest parts
+of a sketch are looked at, just enough that a similar pair must still meet in one.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -35,8 +37,12 @@ WIDTH = 5
 ROUNDS = 3
 #: Sets up to this many rows are sent to every executor instead of shuffling the texts.
 MAX_BROADCAST_ROWS = 2_000_000
-#: Chance that a set fills too few parts for the guarantee.
+#: Parts of a sketch for every shingle of its set.
+SPARSE = 1 << 16
+#: Chance that shingles of a similar pair meet in more parts than allowed for.
 MISS = 1e-12
+#: Steps in which the rare parts of two sets are added up before they are compared.
+GRADES = 4
 
 
 def shingle_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -131,26 +137,30 @@ def band_of(size: int) -> int:
     return band
 
 
-def parts_of(band: int) -> int:
-    """How many parts sketches of a band have, so that a similar pair shares a filled one."""
+@functools.cache
+def band_limits(band: int) -> tuple[int, int, int]:
+    """Smallest set size of a band, number of parts of its sketches, and ``slack``.
+
+    A shingle that only one of two sets has can also spoil the part of one that
+    both have.  More than ``slack`` of a similar pair's shingles do so with a
+    chance below ``MISS``, by the union bound.
+    """
     low = 1
     for _ in range(band):
         low = low * 4 // 3 + 1
-    most = 2 * (low * 4 // 3) // 7
-    least = max(-(-3 * low // 4), most + 1)
-    parts = max(low, most + 2)
-    # The chance that `least` shingles fill only `most` parts, by the union bound.
-    while most and (math.lgamma(parts + 1) - math.lgamma(most + 1) - math.lgamma(parts - most + 1)
-                    + least * math.log(most / parts)) > math.log(MISS) and parts < 1 << 40:
-        parts = parts * 5 // 4 + 1
-    return parts
+    high = low * 4 // 3
+    most, slack = 2 * high // 7, 0
+    while slack < most and (math.log(math.comb(most, slack + 1))
+                            - (slack + 1) * math.log(SPARSE)) > math.log(MISS):
+        slack += 1
+    return low, SPARSE * high, slack
 
 
 def sketch_parts(found: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Each band a partner may lie in, with the keys of the set's filled sketch parts there."""
     keys = []
     for band in {band_of(len(found)), band_of(len(found) * 4 // 3)}:
-        part = mix(found) % np.uint64(parts_of(band))
+        part = mix(found) % np.uint64(band_limits(band)[1])
         order = np.argsort(part)
         part = part[order]
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
@@ -209,22 +219,24 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
                          zip(*(rows.column(c) for c in ("node", "n", "set")))
                          for band, keys in sketch_parts(np.frombuffer(packed.as_buffer(), "<u8"))]
                 sizes = [len(keys) for *_, keys in found]
-                node, n, band = (np.repeat([x[k] if k == 2 else x[k].as_py() for x in found], sizes)
-                                 for k in range(3))
+                node, n = (np.repeat([x[k].as_py() for x in found], sizes) for k in range(2))
+                low, _, slack = (np.repeat(x, sizes) for x in
+                                 zip(*(band_limits(band) for _, _, band, _ in found)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([x[3] for x in found]).view(np.int64)),
-                     pa.array(node), pa.array(n), pa.array(band),
+                     pa.array(node), pa.array(n), pa.array(low), pa.array(slack),
                      pa.array(np.repeat(sizes, sizes))],
-                    names=["part", "node", "n", "band", "filled"])
+                    names=["part", "node", "n", "low", "slack", "filled"])
 
-    held = sets.mapInArrow(to_parts, "part long, node long, n long, band long, filled long")
+    held = sets.mapInArrow(
+        to_parts, "part long, node long, n long, low long, slack long, filled long")
     # Parts with the same members give the same comparisons; one of them stands for all.
-    shared = (held.groupBy("part", "band").agg(
+    shared = (held.groupBy("part", "low").agg(
         F.count("*").alias("members"),
         F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who")).filter("members > 1"))
-    one_each = shared.groupBy("who", "members", "band").agg(
+    one_each = shared.groupBy("who", "members", "low").agg(
         F.min("part").alias("part"), F.count("*").alias("weight"))
-    _rarest(held.join(one_each.drop("who", "band"), "part")).write.parquet(f"{path}/parts")
+    _rarest(held.join(one_each.drop("who", "low"), "part")).write.parquet(f"{path}/parts")
     parts = spark.read.parquet(f"{path}/parts")
 
     labels = None
@@ -239,43 +251,65 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
 
 
 def _rarest(parts: DataFrame) -> DataFrame:
-    """Of each set's parts the rarest ones, as many as a similar set can differ in, and one more.
+    """Of each set's parts the rarest ones, as many as a similar set can lack, and one more.
 
-    A similar set differs from one of ``n`` shingles in at most n / 3 of them, so
-    two similar sets share a part among these.  Parts that no other set has are
-    the rarest of all; a set with too many of them has no partner.
+    ``ahead`` counts the set's parts that are rarer.  Parts that no other set has
+    are the rarest of all.  A set of ``n`` shingles has at most (4n - 3m) / 7 that
+    a similar one of ``m`` lacks, so the rarest part that both have is among these.
     """
-    of_set = Window.partitionBy("node", "band")
+    of_set = Window.partitionBy("node", "low")
     ahead = (F.col("filled") - F.sum("weight").over(of_set)
              + F.sum("weight").over(of_set.orderBy("members", "part")) - F.col("weight"))
-    return parts.withColumn("ahead", ahead).filter("ahead <= floor(n / 3)").select(
-        "part", "node", "n", "weight")
+    return (parts.withColumn("ahead", ahead.cast("long"))
+            .filter("7 * (ahead - slack) <= 4 * n - 3 * greatest(low, ceil(3 * n / 4))")
+            .select("part", "node", "n", "low", "slack", "weight", "ahead",
+                    F.expr("7 * ahead - n").alias("excess")))
 
 
 def _pivot_pairs(labelled: DataFrame, turn: int) -> DataFrame:
-    """Every node with the member it shares most parts with, of one member picked per part."""
-    order = F.xxhash64(F.lit(turn), "node")
+    """Every node with the member it shares most parts with, of one member picked per part.
+
+    The first turn picks the member with the fewest rarer parts.  If two members
+    have little enough besides the part to be similar, each is similar to that one.
+    """
+    order = F.struct(F.col("excess") / F.col("n") if turn == 0 else F.lit(0.0),
+                     F.xxhash64(F.lit(turn), "node"))
     heads = (labelled.groupBy("part").agg(
-        F.min_by(F.struct("node", "component"), order).alias("head"),
-        F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high"))
-    best = (labelled.join(heads, "part").filter("component <> head.component")
+        F.min_by(F.struct("node", "component", "n", "excess"), order).alias("head"),
+        F.min("component").alias("low_component"), F.max("component").alias("high_component"))
+        .filter("low_component < high_component"))
+    best = (labelled.join(heads, "part")
+            .filter("component <> head.component and excess + head.excess <= 7 * slack "
+                    "and 100 * least(n, head.n) >= 75 * greatest(n, head.n)")
             .groupBy("node", F.col("head.node").alias("head")).agg(F.sum("weight").alias("shared"))
             .groupBy("node").agg(F.max_by("head", F.struct("shared", "head")).alias("head")))
     return best.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
 
 
 def _open_pairs(labelled: DataFrame) -> DataFrame:
-    """All pairs that share a part, are not connected yet and have similar sizes."""
-    split = (labelled.groupBy("part").agg(F.min("component").alias("low"),
-                                          F.max("component").alias("high"))
-             .filter("low < high").select("part"))
-    rows = labelled.join(split, "part")
-    left, right = (rows.select("part", *(F.col(c).alias(f"{c}_{side}")
-                                         for c in ("node", "n", "component"))) for side in "ab")
-    return (left.join(right, "part")
-            .filter("node_a < node_b and component_a <> component_b "
+    """All pairs not connected yet that can be similar by the rarest part they share.
+
+    What two sets have ahead of that part, the other one lacks.  Together this is
+    at most a seventh of their sizes, so their ``excess`` adds up to nothing but
+    slack.  Members of a part are joined by grades of it, so that only those
+    meet whose sum can be small enough.
+    """
+    split = (labelled.groupBy("part").agg(F.min("component").alias("first"),
+                                          F.max("component").alias("last"))
+             .filter("first < last").select("part"))
+    step = F.greatest(F.lit(1), F.floor(F.col("low") / GRADES))
+    rows = (labelled.join(split, "part").withColumn("grade", F.floor(F.col("excess") / step))
+            .withColumn("most", F.floor(7 * F.col("slack") / step) - F.col("grade")))
+    left, right = (rows.select("part", "slack", "grade", "most", *(
+        F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "excess", "grade")))
+        for side in "ab")
+    right = right.filter("grade <= most").withColumn("grade", F.explode(F.sequence("grade", "most")))
+    return (left.drop("most", "slack").join(right, ["part", "grade"])
+            .filter("component_a <> component_b and (grade_a > grade_b or node_a < node_b) "
+                    "and excess_a + excess_b <= 7 * slack "
                     "and 100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+            .distinct())
 
 
 def group(docs: DataFrame) -> DataFrame:
