@@ -251,7 +251,7 @@ def remove_passages(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _rows(docs)
-    shared = (rows.select("row", "text").mapInArrow(_ask(parts), exchange.SCHEMA)
+    shared = (rows.select("row", "text").mapInArrow(_ask(4 * parts), exchange.SCHEMA)
               .groupBy("bucket").applyInArrow(_shared_anchors, "chunk long, data binary"))
     texts = rows.mapInArrow(_texts, _CHUNK)
 
@@ -278,5 +278,7 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the bytes that repeat an earlier one, and a digest of the rest."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     ids = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id")
-    return ids.join(remove_passages(docs), "row").select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # The digest is taken before the join, so that no text is shuffled for it.
+    left = remove_passages(docs).select(
+        "row", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return ids.join(left, "row").drop("row")
