@@ -256,12 +256,14 @@ def _rarest(parts: DataFrame) -> DataFrame:
     ``ahead`` counts the set's parts that are rarer.  Parts that no other set has
     are the rarest of all.  A set of ``n`` shingles has at most (4n - 3m) / 7 that
     a similar one of ``m`` lacks, so the rarest part that both have is among these.
+    A set from the band below meets only sets of at least ``low`` here; one of the
+    band itself also meets smaller ones, down to three quarters of its size.
     """
     of_set = Window.partitionBy("node", "low")
     ahead = (F.col("filled") - F.sum("weight").over(of_set)
              + F.sum("weight").over(of_set.orderBy("members", "part")) - F.col("weight"))
     return (parts.withColumn("ahead", ahead.cast("long"))
-            .filter("7 * (ahead - slack) <= 4 * n - 3 * greatest(low, ceil(3 * n / 4))")
+            .filter("7 * (ahead - slack) <= 4 * n - 3 * if(n < low, low, ceil(3 * n / 4))")
             .select("part", "node", "n", "low", "slack", "weight", "ahead",
                     F.expr("7 * ahead - n").alias("excess")))
 

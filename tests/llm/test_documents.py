@@ -113,6 +113,24 @@ def test_near_copies(docs):
     assert near_text.one_of_each(docs).count() == len(set(group))
 
 
+def test_near_copies_with_a_passage_removed(spark, tmp_path):
+    """Texts of sizes around every band start, and beginnings of them, against all pairs."""
+    texts, sets = [], []
+    for low in (near_text.band_limits(band)[0] for band in range(3, 20)):
+        for n in (low - 1, low, low + low // 50 + 1, low + low // 6):
+            for m in (-(-3 * n // 4) - 1, -(-3 * n // 4), n * 4 // 5, n * 9 // 10):
+                words = [f"w{len(texts)}x{k}" for k in range(n + 4)]
+                for size in (n, m):
+                    texts.append(" ".join(words[:size + 4]))
+                    sets.append({tuple(words[k:k + 5]) for k in range(size)})
+    expected = [(k, k - 1 if k % 2 and 100 * len(sets[k - 1] & s) >= 75 * len(sets[k - 1] | s)
+                 else k) for k, s in enumerate(sets)]
+    (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+     .write.parquet(str(tmp_path / "documents")))
+    found = near_text.group(spark.read.parquet(str(tmp_path / "documents")))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == expected
+
+
 def test_quality_counts(docs):
     expected = []
     for i, t in ROWS:
