@@ -27,8 +27,6 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES
 #: Words whose counts every executor holds; other counts are joined.
 COMMON_WORDS = 50_000
 DIMENSIONS = 24
-#: Training takes every so many-th word of every text.
-STRIDE = 8
 BATCH, NOISE, RATE = 2048, 64, 0.15
 SMOOTHING = 0.1
 #: Stands for the end of a text, which counts as a word.
@@ -124,6 +122,13 @@ def contexts(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return one, two
 
 
+def sums_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of every class."""
+    place = classes[:, None] * DIMENSIONS + np.arange(DIMENSIONS)
+    return np.bincount(place.ravel(), rows.ravel(), CLASSES * DIMENSIONS).astype(
+        np.float32).reshape(CLASSES, DIMENSIONS)
+
+
 class Model:
     """Energies ``q[w] . (a1 * r[one] + a2 * r[two]) + b[w]`` over word classes."""
 
@@ -154,14 +159,12 @@ class Model:
                                    + self.b[word] - log_noise[word]))
             fake = -1 / (1 + np.exp(log_noise[x] - self.b[x] - h @ self.q[x].T))
             to_h = real[:, None] * self.q[word] + fake @ self.q[x]
-            grads = {name: np.zeros_like(getattr(self, name)) for name in "qrab"}
-            np.add.at(grads["q"], word, real[:, None] * h)
-            np.add.at(grads["q"], x, fake.T @ h)
-            np.add.at(grads["r"], one, to_h * self.a[0])
-            np.add.at(grads["r"], two, to_h * self.a[1])
-            grads["a"][0], grads["a"][1] = (to_h * r1).sum(0), (to_h * r2).sum(0)
-            grads["b"] += np.bincount(word, real, CLASSES).astype(np.float32)
-            np.add.at(grads["b"], x, fake.sum(0))
+            grads = {
+                "q": sums_by_class(np.append(word, x), np.concatenate([real[:, None] * h, fake.T @ h])),
+                "r": (sums_by_class(one, to_h) * self.a[0] + sums_by_class(two, to_h) * self.a[1]),
+                "a": np.stack([np.einsum("nd,nd->d", to_h, r1), np.einsum("nd,nd->d", to_h, r2)]),
+                "b": np.bincount(np.append(word, x), np.append(real, fake.sum(0)), CLASSES)
+                .astype(np.float32)}
             for name, grad in grads.items():
                 grad /= len(word) ** 0.5
                 past[name] += grad * grad
@@ -189,7 +192,7 @@ def fit(texts: DataFrame, words_known: Vocabulary) -> Model:
             hashes, bounds = word_hashes(part)
             classes = shared.value.look_up(hashes)[1]
             triples = np.stack([classes, *contexts(classes, bounds)])
-            held.append(triples[:, int(hashes[0] % np.uint64(STRIDE))::STRIDE])
+            held.append(triples)
             if sum(t.shape[1] for t in held) >= BATCH:
                 ready = np.concatenate(held, axis=1)
                 ready = ready[:, np.argsort(mix(np.arange(ready.shape[1], dtype=np.uint64)))]

@@ -162,6 +162,15 @@ def test_scores(docs):
     assert [r[3] for r in found] == pytest.approx([r[3] for r in expected])
 
 
+def test_model_learns_every_word_of_a_text(spark, tmp_path):
+    """With its end, each text has eight words, and each word follows from the two before."""
+    spark.range(40_000).selectExpr("id AS doc_id", "'a b c d e f g' AS text").coalesce(1).write.parquet(
+        str(tmp_path / "documents"))
+    row = neural_lm.score(spark.read.parquet(str(tmp_path / "documents"))).first()
+    assert row.base_score == pytest.approx(8 * math.log10(1 / 8), abs=0.01)
+    assert row.score > 8 * math.log10(0.8)
+
+
 def test_token_files(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
