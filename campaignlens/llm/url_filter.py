@@ -4,7 +4,8 @@ Rules name a host and a path and decide for every page they fit.  For the other
 pages the hosts decide: trust starts at hosts whose pages the rules allow and
 follows links, as in personalised PageRank; distrust starts at hosts whose pages
 the rules block and runs against the links, because linking to blocked hosts
-speaks against a host.  All steps are DataFrame operations on one row per host
+speaks against a host.  A host takes the mean distrust of what it links to, so it
+does not matter how many others link there too.  All steps are DataFrame operations on one row per host
 or per pair of linked hosts.
 """
 
@@ -82,15 +83,15 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
     """``host``, ``trust`` and ``distrust`` after ``rounds`` steps over the links.
 
     ``seeds`` has these three columns with the shares of allowed and blocked pages.
+    Links never lower a host's distrust below its own share of blocked pages.
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    incoming = links.groupBy("target").agg(F.sum("weight").alias("total"))
-    forward = links.join(outgoing, "source").select(
+    weighed = links.join(outgoing, "source").withColumn("share", F.col("weight") / F.col("total"))
+    forward = weighed.select(
         F.col("source").alias("giver"), F.col("target").alias("host"),
-        (F.col("weight") / F.col("total")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
-    backward = links.join(incoming, "target").select(
-        F.col("target").alias("giver"), F.col("source").alias("host"), F.lit(0.0),
-        F.col("weight") / F.col("total"))
+        F.col("share").alias("trust_share"), F.lit(0.0).alias("distrust_share"))
+    backward = weighed.select(
+        F.col("target").alias("giver"), F.col("source").alias("host"), F.lit(0.0), F.col("share"))
     shares = (forward.union(backward).groupBy("giver", "host")
               .agg(F.sum("trust_share").alias("trust_share"),
                    F.sum("distrust_share").alias("distrust_share")).checkpoint())
@@ -104,9 +105,11 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
                  .groupBy("host").agg(
                      F.sum(F.col("trust") * F.col("trust_share")).alias("trust"),
                      F.sum(F.col("distrust") * F.col("distrust_share")).alias("distrust")))
-        scores = start.join(given, "host", "left").select("host", *(
-            ((1 - damping) * F.col(f"{name}0") + damping * F.coalesce(name, F.lit(0.0))).alias(name)
-            for name in ("trust", "distrust")))
+        trust, distrust = (
+            (1 - damping) * F.col(f"{name}0") + damping * F.coalesce(name, F.lit(0.0))
+            for name in ("trust", "distrust"))
+        scores = start.join(given, "host", "left").select(
+            "host", trust.alias("trust"), F.greatest("distrust0", distrust).alias("distrust"))
         if step % 2 and step < rounds - 1:
             scores = scores.checkpoint()
     return scores

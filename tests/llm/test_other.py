@@ -81,6 +81,18 @@ def test_url_rules(spark):
     assert (found[5].host, found[5].path, found[5].rule) == ("", "", None)
 
 
+def test_hosts_that_link_to_blocked_ones(spark):
+    for n in (2, 100):
+        bad = '<a href="http://bad.net/">'
+        pages = [("http://bad.net/", '<a href="/x">' * 50 + '<a href="http://other.info/">' * 50),
+                 ("http://fair.info/", '<a href="http://other.info/">' * 20 + bad)]
+        pages += [(f"http://h{k}.info/", bad * 20) for k in range(n)]
+        found = url_filter.judge(spark.createDataFrame(
+            [(k, *page) for k, page in enumerate(pages)], "page_id long, url string, html string"),
+            url_filter.RULES).collect()
+        assert [r.verdict for r in sorted(found)] == ["block", "allow"] + ["block"] * n
+
+
 def test_components(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 99), (7, 7)]
     found = components(spark.createDataFrame(chain, "a long, b long")).collect()
