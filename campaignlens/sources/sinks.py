@@ -74,40 +74,64 @@ def stage_with_profile(df: DataFrame, path: str, required) -> tuple[DataFrame, d
     return staged, observation.get
 
 
-def refresh_table(df: DataFrame, path: str, staging_path: str, table: str, required,
-                  partition_by: tuple[str, ...] = ()) -> WriteResult:
-    """Replace the table at ``path`` with ``df`` in full, after validation.
-
-    An empty result leaves the old table in place.  Nulls in ``required``
-    columns raise :class:`ValidationError` before anything is overwritten.
-    With ``partition_by`` the overwrite is static: partitions that the new
-    rows lack are removed too.  Row and null counts are observed while the
-    stage is written, so validation costs no extra pass.
+@dataclass(frozen=True)
+class StagedTable:
+    """New content of a table, written and checked but not yet in its place."""
+
+    table: str
+    content: DataFrame
+    rows: int
+    path: str
+    partition_by: tuple[str, ...] = ()
+
+    def replace(self, path: str) -> WriteResult:
+        """Put the staged rows in place of the table at ``path``; no rows leave it as it is.
+
+        The overwrite is static: partitions that the new rows lack are removed too.
+        """
+        if self.rows:
+            writer = self.content.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            if self.partition_by:
+                writer = writer.partitionBy(*self.partition_by)
+            writer.parquet(path)
+        drop_own_stage(self.content.sparkSession, self.path)
+        return WriteResult(self.table, self.rows, self.rows > 0)
+
+
+def stage_table(df: DataFrame, staging_path: str, table: str, required,
+                partition_by: tuple[str, ...] = ()) -> StagedTable:
+    """Write and check the new content of a table without touching the table.
+
+    Nulls in ``required`` columns raise :class:`ValidationError`.  Row and null
+    counts are observed while the stage is written, so the check costs no extra
+    pass.  A job that replaces several tables stages all of them first: whatever
+    fails until then leaves every old table as it was.
     """
     staged, stats = stage_with_profile(df, staging_path, required)
     require_no_nulls(stats, required, table)
-    rows = int(stats["__rows"])
-    if rows == 0:
-        drop_own_stage(df.sparkSession, staging_path)
-        return WriteResult(table, 0, False)
-    writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    drop_own_stage(df.sparkSession, staging_path)
-    return WriteResult(table, rows, True)
+    return StagedTable(table, staged, int(stats["__rows"]), staging_path, partition_by)
+
+
+def stage_events(events: DataFrame, staging_path: str) -> StagedTable:
+    """New content of the ``events`` table, partitioned by ``type``."""
+    return stage_table(events.select(*schemas.EVENTS.fieldNames()), staging_path, "events",
+                       schemas.EVENTS_REQUIRED, partition_by=("type",))
+
+
+def stage_campaigns(campaigns: DataFrame, staging_path: str) -> StagedTable:
+    """New content of the unpartitioned ``campaigns`` table."""
+    return stage_table(campaigns.select(*schemas.CAMPAIGNS.fieldNames()), staging_path,
+                       "campaigns", schemas.CAMPAIGNS_REQUIRED)
 
 
 def write_events(events: DataFrame, path: str, staging_path: str) -> WriteResult:
-    """Full refresh of the ``events`` table, partitioned by ``type``."""
-    return refresh_table(events.select(*schemas.EVENTS.fieldNames()), path, staging_path,
-                         "events", schemas.EVENTS_REQUIRED, partition_by=("type",))
+    """Full refresh of the ``events`` table; an empty result leaves the old one in place."""
+    return stage_events(events, staging_path).replace(path)
 
 
 def write_campaigns(campaigns: DataFrame, path: str, staging_path: str) -> WriteResult:
-    """Full refresh of the unpartitioned ``campaigns`` table."""
-    return refresh_table(campaigns.select(*schemas.CAMPAIGNS.fieldNames()), path,
-                         staging_path, "campaigns", schemas.CAMPAIGNS_REQUIRED)
+    """Full refresh of the ``campaigns`` table; an empty result leaves the old one in place."""
+    return stage_campaigns(campaigns, staging_path).replace(path)
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, staging_path: str,

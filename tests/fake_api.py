@@ -42,6 +42,8 @@ def _campaigns(options):
 def make_transport(options):
     def get(endpoint, params):
         _log(options.get("fake_log"), endpoint, params)
+        if endpoint == options.get("fake_fail"):
+            raise RuntimeError(f"request failed: {endpoint}")
         limit, offset = int(params.get("limit", 0)), int(params.get("offset", 0))
         if endpoint == "contacts":
             ids = _contact_ids(options)
@@ -54,6 +56,8 @@ def make_transport(options):
         contact = int(endpoint.split("/")[1])
         if str(contact) == options.get("fake_fail"):
             raise RuntimeError(f"request failed: {endpoint}")
+        if str(contact) == options.get("fake_silent"):
+            return "{}"
         day = params["startDate"]
         return json.dumps({
             "delivered": [{"campaignId": 1, "eventTime": f"{day}T10:00:00Z"}],
