@@ -116,11 +116,15 @@ def opens_per_contact_histogram(events: DataFrame) -> DataFrame:
     return per.groupBy("opens").agg(F.count(F.lit(1)).alias("contacts"))
 
 
+def city_campaigns(campaign_pages: DataFrame) -> DataFrame:
+    """Ids of the sent campaigns whose subject names the reader's city."""
+    return (listings.sent_campaign_elements(campaign_pages, "id", "subject")
+            .where(has_marker("subject")).select(F.col("id").alias("campaignId")).distinct())
+
+
 def city_mailings_without_city(events: DataFrame, campaign_pages: DataFrame,
                                contact_pages: DataFrame) -> DataFrame:
     """City-personalised campaigns delivered to listed contacts who have no city."""
-    city_ids = (listings.sent_campaign_elements(campaign_pages, "id", "subject")
-                .where(has_marker("subject")).select(F.col("id").alias("campaignId")))
     city = F.col("attributes.VILLE")
     no_city_listing = (F.col("attributes").isNull() | city.isNull()
                        | (F.trim(city) == F.lit("")))
@@ -128,7 +132,7 @@ def city_mailings_without_city(events: DataFrame, campaign_pages: DataFrame,
                     .groupBy("contactId").agg(F.bool_and(no_city_listing).alias("none"))
                     .where("none").select("contactId"))
     deliveries = (events.where(F.col("type") == F.lit(DELIVERED))
-                  .join(small_side(city_ids.distinct()), "campaignId", "left_semi")
+                  .join(small_side(city_campaigns(campaign_pages)), "campaignId", "left_semi")
                   .groupBy("campaignId", "contactId").agg(F.count(F.lit(1)).alias("rows"))
                   .join(without_city, "contactId", "left_semi"))
     return deliveries.groupBy("campaignId").agg(
@@ -137,6 +141,34 @@ def city_mailings_without_city(events: DataFrame, campaign_pages: DataFrame,
     )
 
 
+def contact_cities(contact_pages: DataFrame) -> DataFrame:
+    """Each listed contact with the city of its latest listing, if it has one.
+
+    The latest listing is on the page with the greatest offset, at the latest
+    place.  Cities are in lower case without outer spaces.
+    """
+    listed = listings.contact_elements(contact_pages, "attributes")
+    city = F.lower(F.trim("attributes.VILLE"))
+    latest = F.max_by(F.struct(city.alias("city")), F.struct("page_offset", "pos"))
+    return (listed.groupBy("contactId").agg(latest.alias("latest"))
+            .select("contactId", "latest.city").where("city <> ''"))
+
+
+def city_engagement(events: DataFrame, campaign_pages: DataFrame, contact_pages: DataFrame) -> DataFrame:
+    """Per city: contacts living there, and how many got and opened a mailing that names it.
+
+    Events are reduced to one row per contact before they meet the cities.
+    """
+    active = (events.where(F.col("type").isin(DELIVERED, OPENED))
+              .join(small_side(city_campaigns(campaign_pages)), "campaignId", "left_semi")
+              .groupBy("contactId").agg(F.bool_or(_is(DELIVERED)).alias("reached"),
+                                        F.bool_or(_is(OPENED)).alias("opened")))
+    counts = contact_cities(contact_pages).join(active, "contactId", "left").groupBy("city").agg(
+        F.count("*").alias("contacts"), F.count_if("reached").alias("reached"),
+        F.count_if("opened").alias("openers"))
+    return counts.withColumn("open_rate", F.try_divide("openers", "reached").cast("double"))
+
+
 _CONTACTS = "SELECT page_offset, unnest(contacts) AS c FROM contact_pages"
 
 CONTACT_ACTIVITY_SUMMARY_SQL = """
@@ -219,3 +251,18 @@ WHERE type = 'delivered' AND campaignId IN (SELECT id FROM city)
   AND contactId IN (SELECT contactId FROM nocity)
 GROUP BY campaignId
 """
+
+CITY_ENGAGEMENT_SQL = f"""
+WITH l AS (SELECT c.id AS contactId, lower(trim(c.attributes.VILLE, ' ')) AS city,
+             row_number() OVER (PARTITION BY c.id ORDER BY page_offset DESC, pos DESC) AS rn
+           FROM (SELECT page_offset, generate_subscripts(contacts, 1) AS pos, unnest(contacts) AS c
+                 FROM contact_pages) u),
+e AS (SELECT contactId, bool_or(type = 'delivered') AS reached, bool_or(type = 'opened') AS opened
+      FROM campaign_events WHERE campaignId IN (
+        SELECT id FROM ({oracle.SENT_CAMPAIGNS}) s WHERE {oracle.type_mailing('subject')} = 'VILLE')
+      GROUP BY contactId)
+SELECT city, count(*) AS contacts, count(*) FILTER (WHERE reached) AS reached,
+       count(*) FILTER (WHERE opened) AS openers,
+       count(*) FILTER (WHERE opened) / nullif(count(*) FILTER (WHERE reached), 0)::DOUBLE AS open_rate
+FROM l LEFT JOIN e USING (contactId) WHERE rn = 1 AND city <> '' GROUP BY city
+"""

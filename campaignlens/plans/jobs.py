@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder holding the input tables as Parquet
 (``campaign_events``, ``campaign_pages``, ``contact_pages``,
-``stat_responses``, ``fetch_periods``).  Each entry point reads what its job
+``stat_responses``, ``problem_responses``, ``fetch_periods``).  Each entry point reads what its job
 needs with the declared schemas and returns the job's result DataFrame.  Jobs
 that write tables write them under a fresh folder of the shared work folder
 (``spark.checkpoint.dir``).
@@ -16,10 +16,13 @@ from campaignlens import schemas
 from campaignlens.operators import flatten
 from campaignlens.plans import (
     approx,
+    audiences,
     contacts,
+    deliverability,
     engagement,
     export,
     ingest,
+    links,
     models,
     quality,
     refresh,
@@ -449,3 +452,52 @@ def campaign_version_conflicts_job(spark: SparkSession, tables_dir: str) -> Data
 def open_speed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How fast each sent campaign is read: openers within an hour, a day and a week."""
     return timing.open_speed(_events(spark, tables_dir), _campaigns(spark, tables_dir))
+
+
+def audience_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of campaigns that share at least 20 openers, with both audiences' sizes."""
+    return audiences.audience_overlap(_events(spark, tables_dir))
+
+
+def audience_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of campaigns linked by at least 20 shared openers."""
+    return audiences.audience_components(_events(spark, tables_dir))
+
+
+def send_pressure_response_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of opened deliveries by the number of campaigns received in the week before."""
+    return timing.send_pressure_response(_events(spark, tables_dir))
+
+
+def export_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts that a fresh export would lose or gain, per campaign and event type."""
+    return export.export_changes(_events(spark, tables_dir),
+                                 export.export_event_rows(_responses(spark, tables_dir)),
+                                 f"{new_run_dir(spark, 'export_changes')}/lost")
+
+
+def placed_link_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link placed in a sent newsletter: position, placements and clicks, also none."""
+    return links.placed_link_clicks(_pages(spark, tables_dir, "campaign_pages"), _events(spark, tables_dir))
+
+
+def campaign_deliverability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounces, complaints and unsubscriptions per sent campaign, as contacts and rates."""
+    return deliverability.campaign_deliverability(
+        _campaigns(spark, tables_dir), _events(spark, tables_dir),
+        _pages(spark, tables_dir, "problem_responses"))
+
+
+def suppression_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the list of contacts that must not be mailed, with the reasons, and read it back."""
+    run = new_run_dir(spark, "suppression_list")
+    pages, problems = (_pages(spark, tables_dir, t) for t in ("contact_pages", "problem_responses"))
+    done = deliverability.write_suppression_list(pages, problems, f"{run}/list", f"{run}/staging")
+    found = deliverability.suppression_list(pages, problems)
+    return spark.read.schema(found.schema).parquet(f"{run}/list") if done.written else found
+
+
+def city_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: contacts, and how many received and opened city-personalised mailings."""
+    return contacts.city_engagement(_events(spark, tables_dir), _pages(spark, tables_dir, "campaign_pages"),
+                                    _pages(spark, tables_dir, "contact_pages"))

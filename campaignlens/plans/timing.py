@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campaignlens.functions import epoch_nanos, is_iso_time, utc_date, utc_hour, utc_month
+from campaignlens.functions import epoch_micros, epoch_nanos, is_iso_time, utc_date, utc_hour, utc_month
 from campaignlens.operators.gaps import long_gaps
 from campaignlens.operators.quantiles import kth_smallest
 from campaignlens.plans import oracle
@@ -20,6 +20,7 @@ from campaignlens.plans.reports import DEFAULT_START, EXPORT_END, event_campaign
 
 NANOS = 1_000_000_000
 DAY_NANOS = 86_400 * NANOS
+DAY_MICROS = 86_400_000_000
 
 
 def valid_opens(events: DataFrame) -> DataFrame:
@@ -172,6 +173,28 @@ JOIN (SELECT id, min({oracle.utc_timestamp('sentDate')}) AS send_ts
       GROUP BY id) s ON f.campaignId = s.id
 """
 
+def send_pressure_response(events: DataFrame, days: int = 7) -> DataFrame:
+    """Share of opened deliveries by the number of campaigns received in the ``days`` before.
+
+    A delivery is a contact and campaign, at the earliest valid time.  Others of the
+    contact count when they came earlier, by ``days`` at most; those of the same
+    instant don't.  Every contact's history is cut into spans of ``days``, and each
+    delivery is also shown to the next span, so a window sees two spans of sends
+    however long the contact has been mailed.
+    """
+    span = days * DAY_MICROS
+    when = F.when(F.col("type") == F.lit("delivered"), epoch_micros("time"))
+    deliveries = (events.where(F.col("type").isin("delivered", "opened")).groupBy("contactId", "campaignId")
+                  .agg(F.min(when).alias("at"), F.max(F.col("type") == F.lit("opened")).alias("opened"))
+                  .where(F.col("at").isNotNull()))
+    shown = deliveries.select("contactId", "at", "opened", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+    history = (Window.partitionBy("contactId", F.expr(f"(at - pmod(at, {span})) div {span} + later"))
+               .orderBy("at").rangeBetween(-span, -1))
+    return (shown.withColumn("recent", F.count("*").over(history)).where("later = 0")
+            .groupBy("recent").agg(F.count("*").alias("deliveries"), F.count_if("opened").alias("opened"))
+            .withColumn("open_rate", (F.col("opened") / F.col("deliveries")).cast("double")))
+
+
 FIRST_OPEN_DELAY_SQL = f"""
 WITH d AS ({_DELAYS}),
 r AS (SELECT *, row_number() OVER (PARTITION BY campaignId ORDER BY delay) AS rn,
@@ -288,3 +311,14 @@ SELECT campaignId, CAST(count(*) AS BIGINT) AS openers,
        CAST(count(*) FILTER (WHERE delay < 604800) AS BIGINT) AS within_7d
 FROM d GROUP BY campaignId
 """
+
+SEND_PRESSURE_RESPONSE_SQL = f"""
+WITH d AS (SELECT contactId, campaignId, min(epoch_us({oracle.utc_timestamp('time')})) AS sent
+           FROM campaign_events WHERE type = 'delivered' GROUP BY ALL HAVING sent IS NOT NULL),
+o AS (SELECT DISTINCT contactId, campaignId, true AS opened FROM campaign_events WHERE type = 'opened'),
+r AS (SELECT contactId, campaignId, count(*) OVER (PARTITION BY contactId ORDER BY sent
+        RANGE BETWEEN 604800000000 PRECEDING AND 1 PRECEDING) AS recent FROM d)
+SELECT recent, count(*) AS deliveries, count(opened) AS opened,
+       count(opened) / count(*)::DOUBLE AS open_rate
+FROM r LEFT JOIN o USING (contactId, campaignId) GROUP BY recent
+"""

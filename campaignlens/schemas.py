@@ -68,6 +68,23 @@ STAT_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+_PROBLEM = T.ArrayType(T.StructType([
+    T.StructField("campaignId", T.LongType()),
+    T.StructField("eventTime", T.StringType()),
+]))
+
+# The fields of a statistics response that are not engagement events, decoded.
+PROBLEM_RESPONSES = T.StructType([
+    T.StructField("contactId", T.LongType()),
+    T.StructField("startDate", T.StringType()),
+    T.StructField("endDate", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("hardBounces", _PROBLEM),
+    T.StructField("softBounces", _PROBLEM),
+    T.StructField("complaints", _PROBLEM),
+    T.StructField("unsubscriptions", _PROBLEM),
+])
+
 FETCH_PERIODS = T.StructType([
     T.StructField("startDate", T.StringType()),
     T.StructField("endDate", T.StringType()),

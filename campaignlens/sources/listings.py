@@ -28,12 +28,15 @@ def _zip_fields(array_col: str, fields) -> Column:
 
 
 def contact_elements(contact_pages: DataFrame, *fields: str) -> DataFrame:
-    """One row per listed contact: ``page_offset``, ``contactId`` and the given fields."""
+    """One row per listed contact: ``page_offset``, ``pos``, ``contactId`` and the given fields.
+
+    ``pos`` is the element's index in its page.
+    """
     names = tuple(dict.fromkeys(("id",) + fields))
     exploded = contact_pages.select("page_offset",
-                                    F.explode(_zip_fields("contacts", names)).alias("c"))
+                                    F.posexplode(_zip_fields("contacts", names)).alias("pos", "c"))
     return exploded.select(
-        "page_offset",
+        "page_offset", "pos",
         F.col("c.id").alias("contactId"),
         *[F.col(f"c.{f}").alias(f) for f in fields],
     )

@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "campaign_pages": schemas.CAMPAIGN_PAGES,
     "stat_responses": schemas.STAT_RESPONSES,
     "campaign_events": schemas.EVENTS,
+    "problem_responses": schemas.PROBLEM_RESPONSES,
 }
 
 

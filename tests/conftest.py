@@ -7,7 +7,7 @@ import pytest
 from campaignlens.session import build_session, shared_dir
 
 TABLES = ("fetch_periods", "contact_pages", "campaign_pages", "stat_responses",
-          "campaign_events")
+          "campaign_events", "problem_responses")
 
 
 def data_dir(name: str) -> str:

@@ -3,11 +3,14 @@
 import pytest
 
 from campaignlens.plans import (
+    audiences,
     contacts,
+    deliverability,
     engagement,
     export,
     ingest,
     jobs,
+    links,
     quality,
     refresh,
     reports,
@@ -95,6 +98,15 @@ CASES = {
     "campaign_version_conflicts": (jobs.campaign_version_conflicts_job,
                                    quality.CAMPAIGN_VERSION_CONFLICTS_SQL),
     "contact_last_open": (jobs.contact_last_open_job, timing.CONTACT_LAST_OPEN_SQL),
+    "audience_overlap": (jobs.audience_overlap_job, audiences.AUDIENCE_OVERLAP_SQL),
+    "audience_components": (jobs.audience_components_job, audiences.AUDIENCE_COMPONENTS_SQL),
+    "send_pressure_response": (jobs.send_pressure_response_job, timing.SEND_PRESSURE_RESPONSE_SQL),
+    "export_changes": (jobs.export_changes_job, export.EXPORT_CHANGES_SQL),
+    "placed_link_clicks": (jobs.placed_link_clicks_job, links.PLACED_LINK_CLICKS_SQL),
+    "campaign_deliverability": (jobs.campaign_deliverability_job,
+                                deliverability.CAMPAIGN_DELIVERABILITY_SQL),
+    "suppression_list": (jobs.suppression_list_job, deliverability.SUPPRESSION_LIST_SQL),
+    "city_engagement": (jobs.city_engagement_job, contacts.CITY_ENGAGEMENT_SQL),
     "stream_event_ingest": (stream_jobs.stream_event_ingest_job, export.EXPORT_EVENTS_SQL),
     "stream_monthly_opens": (stream_jobs.stream_monthly_opens_job, reports.MONTHLY_OPENS_SQL),
     "stream_campaign_engagement": (stream_jobs.stream_campaign_engagement_job,
