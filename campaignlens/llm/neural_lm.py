@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.llm.rows import row_number
 from campaignlens.llm.texts import LOWER, in_chunks, mix, span_hashes, text_bytes, words
 from campaignlens.session import new_run_dir
 
@@ -228,7 +229,7 @@ def score(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                         held_out(F.col("doc_id")).alias("held_out"),
-                        F.monotonically_increasing_id().alias("row"))
+                        row_number(docs).alias("row"))
     counts = count_words(texts, new_run_dir(spark, "word_counts"))
     known = vocabulary(counts)
     model = fit(texts, known)
