@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.session import shared_dir
+from campaignlens.session import new_run_dir
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -25,11 +25,14 @@ def component_stars(links: DataFrame) -> DataFrame:
 
     ``links`` holds pairs ``a``, ``b`` in any order; loops and repeats are harmless.
     """
-    shared_dir(links.sparkSession)
+    spark = links.sparkSession
+    path, turn, before = new_run_dir(spark, "components"), 0, None
     stars = (links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
-             .where("node <> near").distinct().checkpoint())
-    before = None
+             .where("node <> near").distinct())
     while True:
+        # A stored table cuts the lineage, and forgets size estimates that would multiply.
+        stars.write.parquet(f"{path}/{turn}")
+        stars, turn = spark.read.parquet(f"{path}/{turn}"), turn + 1
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(20,0)"))).first()
         if state == before:
             return stars
@@ -40,7 +43,7 @@ def component_stars(links: DataFrame) -> DataFrame:
                   .distinct())
         least = _to_smallest(handed)
         stars = (handed.join(least, "node").select(F.col("near").alias("node"), F.col("least").alias("near"))
-                 .where("node <> near").union(least).distinct().checkpoint())
+                 .where("node <> near").union(least).distinct())
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
