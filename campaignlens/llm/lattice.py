@@ -21,7 +21,8 @@ from campaignlens.session import new_run_dir
 
 MIN_COSINE = 0.9
 TABLES = 24
-#: Edge length of the lattice; larger cells find more pairs and compare more.
+#: Edge length of the lattice, for vectors of 64 components; larger cells find more pairs
+#: and compare more.  Projections of shorter vectors keep more of a distance.
 SCALE = 0.18
 #: Vectors compared at once within a cell.
 BLOCK = 1024
@@ -78,7 +79,12 @@ def _pairs_in_cell(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(left or none), "b": np.concatenate(right or none)})
 
 
-def near_pairs(vectors: DataFrame, tables: int = TABLES, scale: float = SCALE) -> DataFrame:
+def edge_length(size: int) -> float:
+    """The edge of the lattice for vectors of ``size`` components, with the same recall for all."""
+    return SCALE * (64 / max(size, 8)) ** 0.5
+
+
+def near_pairs(vectors: DataFrame, tables: int = TABLES) -> DataFrame:
     """Distinct pairs ``a < b`` of ``node`` whose cosine is at least MIN_COSINE."""
     def run(batches):
         for batch in batches:
@@ -89,7 +95,7 @@ def near_pairs(vectors: DataFrame, tables: int = TABLES, scale: float = SCALE) -
                     own = part.take(pa.array(np.flatnonzero(size == dim)))
                     matrix = _matrix(own.column("vector"))
                     for table in range(tables):
-                        for half in cells(matrix, table, scale).T:
+                        for half in cells(matrix, table, edge_length(int(dim))).T:
                             yield pa.RecordBatch.from_arrays(
                                 [pa.array(half), *own.columns], names=["cell", *own.schema.names])
 

@@ -5,8 +5,10 @@ pages the hosts decide: trust starts at hosts whose pages the rules allow and
 follows links, as in personalised PageRank; distrust starts at hosts whose pages
 the rules block and runs against the links, because linking to blocked hosts
 speaks against a host.  A host takes the mean distrust of what it links to, so it
-does not matter how many others link there too.  All steps are DataFrame operations on one row per host
-or per pair of linked hosts.
+does not matter how many others link there too.  Likewise the trust that links bring
+a host is taken as a share of what they would bring if every host were trusted, so
+it does not grow with the number of links.  All steps are DataFrame operations on one row per host or per pair
+of linked hosts.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignlens.session import shared_dir
+from campaignlens.session import new_run_dir, shared_dir
 
 #: Rule texts (host and path) with their verdict.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block",
@@ -22,7 +24,8 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 
 #: Share of a host's score that comes over links; the rest comes from its own pages.
 DAMPING = 0.85
-ROUNDS = 8
+#: Scores are final when no host's changes by more than this between two rounds.
+TOLERANCE = 0.005
 #: A host is blocked from this distrust on, if it also exceeds its trust.
 DISTRUST_LIMIT = 0.4
 
@@ -78,9 +81,9 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.log1p(F.sum("n")).alias("weight")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
-              damping: float = DAMPING) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after ``rounds`` steps over the links.
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
+              tolerance: float = TOLERANCE) -> DataFrame:
+    """``host``, ``trust`` and ``distrust``, from 0 to 1, once they hardly change any more.
 
     ``seeds`` has these three columns with the shares of allowed and blocked pages.
     Links never lower a host's distrust below its own share of blocked pages.
@@ -96,23 +99,31 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS,
               .agg(F.sum("trust_share").alias("trust_share"),
                    F.sum("distrust_share").alias("distrust_share")).checkpoint())
     start = (shares.select("host").distinct().join(seeds, "host", "left")
-             .select("host", F.coalesce("trust", F.lit(0.0)).alias("trust0"),
+             .select("host", F.coalesce("trust", F.lit(0.0)).alias("trust0"), F.lit(1.0).alias("most0"),
                      F.coalesce("distrust", F.lit(0.0)).alias("distrust0")).checkpoint())
-    scores = start.select("host", F.col("trust0").alias("trust"),
-                          F.col("distrust0").alias("distrust"))
-    for step in range(rounds):
-        given = (shares.join(scores.withColumnRenamed("host", "giver"), "giver")
-                 .groupBy("host").agg(
-                     F.sum(F.col("trust") * F.col("trust_share")).alias("trust"),
-                     F.sum(F.col("distrust") * F.col("distrust_share")).alias("distrust")))
-        trust, distrust = (
-            (1 - damping) * F.col(f"{name}0") + damping * F.coalesce(name, F.lit(0.0))
-            for name in ("trust", "distrust"))
-        scores = start.join(given, "host", "left").select(
-            "host", trust.alias("trust"), F.greatest("distrust0", distrust).alias("distrust"))
-        if step % 2 and step < rounds - 1:
-            scores = scores.checkpoint()
-    return scores
+    names = {"trust": "trust_share", "most": "trust_share", "distrust": "distrust_share"}
+    scores = start.select("host", *[F.col(f"{n}0").alias(n) for n in names], F.lit(1.0).alias("change"))
+    path, turn = new_run_dir(links.sparkSession, "url_filter"), 0
+    while not scores.filter(F.col("change") > tolerance).isEmpty():
+        for _ in range(2):
+            given = (shares.join(scores.withColumnRenamed("host", "giver"), "giver").groupBy("host")
+                     .agg(*[F.sum(F.col(n) * F.col(share)).alias(f"{n}1") for n, share in names.items()]))
+            new = {n: (1 - damping) * F.col(f"{n}0") + damping * F.coalesce(f"{n}1", F.lit(0.0))
+                   for n in names}
+            new["distrust"] = F.greatest("distrust0", new["distrust"])
+            change = F.greatest(F.abs(new["trust"] / new["most"] - F.col("trust") / F.col("most")),
+                                F.abs(new["distrust"] - F.col("distrust")))
+            scores = start.join(given, "host", "left").join(scores.drop("change"), "host").select(
+                "host", *[c.alias(n) for n, c in new.items()], change.alias("change"))
+        # A stored table forgets the size estimates of the joins before, which would multiply.
+        scores.write.parquet(f"{path}/{turn}")
+        scores, turn = links.sparkSession.read.parquet(f"{path}/{turn}"), turn + 1
+    others = (shares.filter("giver <> host").join(scores.withColumnRenamed("host", "giver"), "giver")
+              .groupBy("host").agg(F.try_divide(F.sum(F.col("trust") * F.col("trust_share")),
+                                                F.sum(F.col("most") * F.col("trust_share"))).alias("linked")))
+    trust = (1 - damping) * F.col("trust0") + damping * F.coalesce("linked", "trust0")
+    return start.join(scores, "host").join(others, "host", "left").select(
+        "host", trust.alias("trust"), "distrust")
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:

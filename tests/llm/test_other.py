@@ -93,6 +93,56 @@ def test_hosts_that_link_to_blocked_ones(spark):
         assert [r.verdict for r in sorted(found)] == ["block", "allow"] + ["block"] * n
 
 
+def test_verdicts_do_not_depend_on_the_number_of_trusting_hosts(spark):
+    for n in (5, 300):
+        pages = [("http://bad.net/", ""), ("http://liked.info/", '<a href="http://bad.net/">' * 3),
+                 ("http://alone.info/", '<a href="http://bad.net/">' * 3)]
+        pages += [(f"http://h{k}.org/fr/", '<a href="http://liked.info/">') for k in range(n)]
+        found = url_filter.judge(spark.createDataFrame(
+            [(k, *page) for k, page in enumerate(pages)], "page_id long, url string, html string"),
+            url_filter.RULES).collect()
+        assert [r.verdict for r in sorted(found)][:3] == ["block", "allow", "block"]
+        assert all(0 <= r.trust <= 1 and 0 <= r.distrust <= 1 for r in found)
+
+
+def test_host_scores_equal_plain_iteration(spark):
+    rng = np.random.default_rng(8)
+    weight = rng.random((12, 12)) * (rng.random((12, 12)) < 0.3) + np.eye(12)
+    seeds = rng.random((12, 2)) * (rng.random((12, 2)) < 0.3)
+    share = weight / weight.sum(axis=1, keepdims=True)
+    trust, most, distrust = seeds[:, 0], np.ones(12), seeds[:, 1]
+    for _ in range(300):
+        trust, most = (0.15 * x + 0.85 * share.T @ y for x, y in ((seeds[:, 0], trust), (1, most)))
+        distrust = np.maximum(seeds[:, 1], 0.15 * seeds[:, 1] + 0.85 * share @ distrust)
+    links = [(f"h{a}", f"h{b}", float(weight[a, b])) for a, b in zip(*np.nonzero(weight))]
+    found = url_filter.propagate(
+        spark.createDataFrame(links, "source string, target string, weight double"),
+        spark.createDataFrame([(f"h{k}", *map(float, x)) for k, x in enumerate(seeds)],
+                              "host string, trust double, distrust double"), tolerance=1e-4).collect()
+    over = share * (1 - np.eye(12))
+    with np.errstate(invalid="ignore"):
+        linked = (over.T @ trust) / (over.T @ most)
+    trust = 0.15 * seeds[:, 0] + 0.85 * np.where(np.isnan(linked), seeds[:, 0], linked)
+    for r in found:
+        k = int(r.host[1:])
+        assert abs(r.trust - trust[k]) < 0.01 and abs(r.distrust - distrust[k]) < 0.01
+
+
+def test_vector_links_are_found_at_any_length(spark):
+    rng = np.random.default_rng(9)
+    for size in (8, 16, 32):
+        base = rng.normal(size=(400, size))
+        base /= np.linalg.norm(base, axis=1, keepdims=True)
+        aside = rng.normal(size=base.shape)
+        aside -= (aside * base).sum(axis=1, keepdims=True) * base
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        near = 0.905 * base + (1 - 0.905 ** 2) ** 0.5 * aside
+        rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([base, near]))]
+        found = {r.vec_id: r.component_id for r in lattice.link(
+            spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+        assert sum(found[k] == found[k + 400] for k in range(400)) >= 0.9 * 400
+
+
 def test_components(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 99), (7, 7)]
     found = components(spark.createDataFrame(chain, "a long, b long")).collect()
