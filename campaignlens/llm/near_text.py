@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm import exchange
 from campaignlens.llm.graph import components
+from campaignlens.llm.rows import numbered, row_number
 from campaignlens.llm.texts import (LOWER, in_chunks, mix, shingles, span_hashes, text_bytes,
                                     words)
 from campaignlens.session import new_run_dir
@@ -37,6 +38,8 @@ WIDTH = 5
 ROUNDS = 3
 #: Sets up to this many rows are sent to every executor instead of shuffling the texts.
 MAX_BROADCAST_ROWS = 2_000_000
+#: Shingles that meet in one group when those of a single document are looked for.
+BUCKET_SHINGLES = 1 << 20
 #: Parts of a sketch for every shingle of its set.
 SPARSE = 1 << 16
 #: Chance that shingles of a similar pair meet in more parts than allowed for.
@@ -60,7 +63,7 @@ def shingle_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.monotonically_increasing_id().alias("row"),
+    return docs.select(row_number(docs).alias("row"),
                        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
@@ -82,9 +85,11 @@ def profiles(docs: DataFrame) -> DataFrame:
 _SEEN = np.dtype([("hash", "<u8"), ("place", "<i2")])
 
 
-def lonely_shingles(docs: DataFrame) -> DataFrame:
-    """Per ``row`` the shingles, of the half chosen by hash, that no other document holds."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def lonely_shingles(docs: DataFrame, buckets: int) -> DataFrame:
+    """Per ``row`` the shingles, of the half chosen by hash, that no other document holds.
+
+    The shingles meet in ``buckets`` groups, each of which a task holds at once.
+    """
 
     def send(batches):
         for part in in_chunks(batches):
@@ -169,28 +174,19 @@ def sketch_parts(found: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return keys
 
 
-def _similar(batches):
-    """The pairs ``a``, ``b`` whose sets have a Jaccard similarity of at least 0.75."""
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-            x = np.frombuffer(x.as_buffer(), "<u8")
-            y = np.frombuffer(y.as_buffer(), "<u8")
-            both = np.concatenate([x, y])
-            both.sort(kind="stable")
-            same = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(100 * same >= 75 * (len(both) - same))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` that are similar enough, compared shingle by shingle."""
+    """Those of the pairs ``a``, ``b`` that are similar enough, compared shingle by shingle.
+
+    Long sets are compared row by row inside Spark, since a batch of pairs handed to
+    Python would hold both sets of each at once.
+    """
     left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("set").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("set").alias("set_b"))
+    # 100 * same >= 75 * (n_a + n_b - same)
     return (pairs.join(left, "a").join(right, "b")
             .filter("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
-            .select("a", "b", "set_a", "set_b")
-            .mapInArrow(_similar, "a long, b long"))
+            .filter("175L * size(array_intersect(set_a, set_b)) >= 75 * (n_a + n_b)")
+            .select("a", "b"))
 
 
 def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
@@ -202,12 +198,12 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
     def to_sets(batches):
         for part in in_chunks(batches):
             found, bounds = shingle_sets(part)
-            sets = [found[a:b].astype("<u8").tobytes() for a, b in zip(bounds, bounds[1:])]
+            sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("node"), pa.array(np.diff(bounds)), pa.array(sets, pa.binary())],
+                [part.column("node"), pa.array(np.diff(bounds)), sets],
                 names=["node", "n", "set"])
 
-    (chosen.select("node", "text").mapInArrow(to_sets, "node long, n long, set binary")
+    (chosen.select("node", "text").mapInArrow(to_sets, "node long, n long, set array<long>")
      .write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
 
@@ -217,7 +213,7 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
                 rows = batch.slice(first, 512)
                 found = [(node, n, band, keys) for node, n, packed in
                          zip(*(rows.column(c) for c in ("node", "n", "set")))
-                         for band, keys in sketch_parts(np.frombuffer(packed.as_buffer(), "<u8"))]
+                         for band, keys in sketch_parts(packed.values.to_numpy().view(np.uint64))]
                 sizes = [len(keys) for *_, keys in found]
                 node, n = (np.repeat([x[k].as_py() for x in found], sizes) for k in range(2))
                 low, _, slack = (np.repeat(x, sizes) for x in
@@ -317,7 +313,7 @@ def _open_pairs(labelled: DataFrame) -> DataFrame:
 def group(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``component`` of every document.
 
-    ``row`` is its ``monotonically_increasing_id``, ``component_id`` the smallest
+    ``row`` is its row number, ``component_id`` the smallest
     doc_id in its group, and ``component`` a number that only the group has.
     Documents with the same set form one node.  A text without words has an
     empty set, links with nothing and has no ``component``.  ``docs`` must be a
@@ -325,7 +321,11 @@ def group(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "near_text")
-    profiles(docs).join(lonely_shingles(docs), "row", "left").write.parquet(f"{path}/profiles")
+    profiles(docs).write.parquet(f"{path}/sizes")
+    sizes = spark.read.parquet(f"{path}/sizes")
+    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_SHINGLES)
+    sizes.join(lonely_shingles(docs, buckets), "row", "left").write.parquet(f"{path}/profiles")
     known = spark.read.parquet(f"{path}/profiles")
     rows = (known.filter("n_shingles > 0 and coalesce(lonely, 0) * 4 <= n_shingles")
             .groupBy("node").agg(F.min("row").alias("row")))
@@ -351,8 +351,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     first = (groups.filter("component is not null").groupBy("component")
              .agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row"))
     rows = first.union(groups.filter("component is null").select("row"))
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return numbered.join(rows, "row").select("doc.*")
+    return numbered(docs).join(rows, "row").select("doc.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
