@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.llm import exchange
+from campaignlens.llm.rows import numbered, row_number
 from campaignlens.llm.suffixes import common_prefix, suffix_array
-from campaignlens.llm.texts import in_chunks, span_hashes, text_bytes
+from campaignlens.llm.texts import in_chunks, mix, span_hashes, text_bytes
 
 LENGTH = 50
 ANCHOR = 16
@@ -32,8 +33,10 @@ AROUND = ANCHOR + 2 * (CHOICES - 1)
 
 #: A bucket's contexts are sorted in this many groups, by anchor, to bound memory.
 GROUPS = 16
-#: Bytes of text in a chunk.
-CHUNK = 1 << 20
+#: Bytes of text in a chunk, and of text for every bucket at most.
+CHUNK, BUCKET_BYTES = 1 << 20, 8 << 20
+#: Compression of text on its way between tasks.
+LEVEL = 3
 
 _CONTEXT = np.dtype([("group", "u1"), ("start", "<i4"), ("size", "u1"), ("doc", "<i8"),
                      ("text", "u1", AROUND)])
@@ -69,11 +72,20 @@ def anchors(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    return docs.select(F.monotonically_increasing_id().alias("row"),
+    return docs.select(row_number(docs).alias("row"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
                        F.coalesce("text", F.lit("")).alias("text"))
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each anchor.
+
+    Anchors are the smallest of many hashes, so their own order would fill the first
+    buckets only; they are mixed again.  The last bit is a flag and doesn't count.
+    """
+    return exchange.by_bucket(mix(hashes | np.uint64(1)), buckets)
+
+
 def _ask(buckets: int):
     """Distinct anchors of each chunk; the last bit tells whether two of its texts have one."""
     def run(batches):
@@ -84,8 +96,9 @@ def _ask(buckets: int):
             first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
             last = np.append(first[1:], len(hashes)) - 1 if len(first) else first
             found = hashes[first] - (row[first] == row[last]).astype(np.uint64)
-            yield exchange.cut(found, exchange.by_bucket(found, buckets),
-                               part.column("row")[0].as_py())
+            bucket = _bucket(found, buckets)
+            order = np.argsort(bucket, kind="stable")
+            yield exchange.cut(found[order], bucket[order], part.column("row")[0].as_py())
     return run
 
 
@@ -117,7 +130,7 @@ def _texts(batches):
             [part.column("row").slice(0, 1),
              pa.array([part.column("doc").to_numpy().tobytes()], pa.binary()),
              pa.array([edges.tobytes()], pa.binary()),
-             pa.array([zstandard.compress(data.tobytes(), 1)], pa.binary()),
+             pa.array([zstandard.compress(data.tobytes(), LEVEL)], pa.binary()),
              pa.array([None], pa.binary())], names=["chunk", "docs", "edges", "text", "data"])
 
 
@@ -134,6 +147,21 @@ def _open_chunk(table: pa.Table, kind: np.dtype):
             np.frombuffer(text["edges"], np.int64), np.frombuffer(text["docs"], np.int64), records)
 
 
+def _squeezed(contexts: np.ndarray) -> bytes:
+    """Compressed contexts, field by field, since equal fields compress best together."""
+    return zstandard.compress(b"".join(contexts[f].tobytes() for f in _CONTEXT.names), LEVEL)
+
+
+def _unsqueezed(packed: pa.Buffer) -> np.ndarray:
+    data, at = zstandard.decompress(packed), 0
+    contexts = np.zeros(len(data) // _CONTEXT.itemsize, _CONTEXT)
+    for name in _CONTEXT.names:
+        field = contexts[name]
+        contexts[name] = np.frombuffer(data, field.dtype, field.size, at).reshape(field.shape)
+        at += field.nbytes
+    return contexts
+
+
 def _contexts(buckets: int):
     """The text around every shared anchor, for the anchor's bucket."""
     def run(table: pa.Table) -> pa.Table:
@@ -148,7 +176,9 @@ def _contexts(buckets: int):
         start = np.maximum(place - (CHOICES - 1), edges[row])
         end = np.minimum(place + LENGTH, edges[row + 1])
         pick = np.flatnonzero(pick & (end - start >= LENGTH))
-        pick = pick[np.argsort(hashes[pick], kind="stable")]
+        bucket = _bucket(hashes[pick], buckets)
+        order = np.lexsort((hashes[pick], bucket))
+        pick, bucket = pick[order], bucket[order]
         start, end = start[pick], end[pick]
         records = np.zeros(len(pick), _CONTEXT)
         records["group"] = hashes[pick] % np.uint64(GROUPS)
@@ -156,9 +186,8 @@ def _contexts(buckets: int):
         inside = np.arange(AROUND) < (end - start)[:, None]
         around = np.minimum(start[:, None] + np.arange(AROUND), max(len(data) - 1, 0))
         records["text"] = np.where(inside, data[around], 0) if len(pick) else 0
-        cut = exchange.cut(records, exchange.by_bucket(hashes[pick], buckets),
-                           table.column("chunk")[0].as_py())
-        packed = [zstandard.compress(x.as_buffer(), 1) for x in cut.column("data")]
+        cut = exchange.cut(records, bucket, table.column("chunk")[0].as_py())
+        packed = [_squeezed(np.frombuffer(x.as_buffer(), _CONTEXT)) for x in cut.column("data")]
         return pa.table({"bucket": cut.column("bucket"), "chunk": cut.column("chunk"),
                          "data": pa.array(packed, pa.binary())})
     return run
@@ -201,8 +230,7 @@ def repeated_ranges(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _compare(table: pa.Table) -> pa.Table:
     """Per chunk the ranges that repeat an earlier document, from one bucket's contexts."""
-    parts = [np.frombuffer(zstandard.decompress(x.as_buffer()), _CONTEXT)
-             for x in table.column("data")]
+    parts = [_unsqueezed(x.as_buffer()) for x in table.column("data")]
     chunk = np.repeat(table.column("chunk").to_numpy(), [len(p) for p in parts])
     contexts = np.concatenate(parts)
     found, source = [], []
@@ -244,21 +272,22 @@ def _without_ranges(table: pa.Table, finish) -> pa.Table:
 def remove_passages(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """Per row of ``docs`` what is left of its text after removing repeated passages.
 
-    Columns: ``row`` (its ``monotonically_increasing_id``), n_bytes, n_removed,
+    Columns: ``row`` (its row number), n_bytes, n_removed,
     n_spans and the bytes ``kept`` (a string with ``as_text``).  A null text counts as empty, a null id as
     the smallest, and rows that share an id as one document.  ``docs`` must be a
     stored table, since it is read three times.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _rows(docs)
-    shared = (rows.select("row", "text").mapInArrow(_ask(4 * parts), exchange.SCHEMA)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    shared = (rows.select("row", "text").mapInArrow(_ask(buckets), exchange.SCHEMA)
               .groupBy("bucket").applyInArrow(_shared_anchors, "chunk long, data binary"))
     texts = rows.mapInArrow(_texts, _CHUNK)
 
     def with_texts(answers: DataFrame) -> DataFrame:
         return texts.unionByName(answers, allowMissingColumns=True).groupBy("chunk")
 
-    ranges = (with_texts(shared).applyInArrow(_contexts(4 * parts), exchange.SCHEMA)
+    ranges = (with_texts(shared).applyInArrow(_contexts(buckets), exchange.SCHEMA)
               .groupBy("bucket").applyInArrow(_compare, "chunk long, data binary"))
     return with_texts(ranges).applyInArrow(
         _remove_characters if as_text else _remove,
@@ -268,16 +297,15 @@ def remove_passages(docs: DataFrame, as_text: bool = False) -> DataFrame:
 
 def without_passages(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with repeated passages removed from ``text``."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
     kept = remove_passages(docs, as_text=True).select("row", "kept")
-    return numbered.join(kept, "row").select(
+    return numbered(docs).join(kept, "row").select(
         F.col("doc").withField("text", F.col("kept")).alias("doc")).select("doc.*")
 
 
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the bytes that repeat an earlier one, and a digest of the rest."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    ids = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id")
+    ids = docs.select(row_number(docs).alias("row"), "doc_id")
     # The digest is taken before the join, so that no text is shuffled for it.
     left = remove_passages(docs).select(
         "row", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
