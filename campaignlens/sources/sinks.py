@@ -7,6 +7,10 @@ check therefore leaves the previous table untouched, and lazy evaluation
 never re-reads or re-parses the input for the checks and the write.  A stage
 is removed once its rows have reached the target; after a failure it stays
 for inspection.
+
+A run that is stopped while it overwrites a table leaves part of it deleted.  So
+a note beside the table names the staged rows before the overwrite begins, and
+the next merge into the table writes them again before it reads the table.
 """
 
 from __future__ import annotations
@@ -55,6 +59,60 @@ def drop_own_stage(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def _note_path(path: str) -> str:
+    return f"{path.rstrip('/')}_unfinished"
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by, mode: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def _write_note(spark: SparkSession, path: str, staged: str | None, partition_by: tuple[str, ...],
+                mode: str) -> None:
+    (spark.range(1, numPartitions=1)
+     .select(F.lit(staged).cast("string").alias("staged"),
+             F.lit(",".join(partition_by)).alias("partitions"), F.lit(mode).alias("mode"))
+     .write.mode("overwrite").parquet(_note_path(path)))
+
+
+def put_in_place(spark: SparkSession, staged_path: str, path: str,
+                 partition_by: tuple[str, ...] = (), mode: str = "static") -> None:
+    """Overwrite the table at ``path`` with staged rows, so that a stop loses none of them.
+
+    ``mode`` says whether partitions that the new rows lack go (``static``) or
+    stay (``dynamic``).  See :func:`finish_overwrite` for what follows a stop.
+    """
+    _write_note(spark, path, staged_path, partition_by, mode)
+    _overwrite(spark.read.parquet(staged_path), path, partition_by, mode)
+    drop_own_stage(spark, _note_path(path))
+
+
+def finish_overwrite(spark: SparkSession, path: str) -> bool:
+    """Write the staged rows again that a stopped run was putting in place at ``path``.
+
+    Returns whether there was such a run.  Writing them twice changes nothing, so
+    it does not matter how far the run had come.
+    """
+    note = _note_path(path)
+    if not path_exists(spark, f"{note}/_SUCCESS"):
+        return False
+    last = spark.read.parquet(note).first()
+    if last["staged"] is None:
+        return False
+    if not path_exists(spark, f"{last['staged']}/_SUCCESS"):
+        raise FileNotFoundError(f"an overwrite of {path} was stopped, and its rows are no longer "
+                                f"at {last['staged']}; restore them, or remove {note} if the "
+                                "table is whole")
+    partitions = tuple(c for c in last["partitions"].split(",") if c)
+    _overwrite(spark.read.parquet(last["staged"]), path, partitions, last["mode"])
+    # The note is another run's, so it is replaced by an empty one and not removed.
+    _write_note(spark, path, None, partitions, last["mode"])
+    return True
+
+
 def _without_keys(rows: DataFrame, keys: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Rows whose key is not among ``keys``; nulls in a key match nulls."""
     other = keys.select(*[F.col(k).alias(f"__key_{k}") for k in key])
@@ -89,12 +147,10 @@ class StagedTable:
 
         The overwrite is static: partitions that the new rows lack are removed too.
         """
+        spark = self.content.sparkSession
         if self.rows:
-            writer = self.content.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if self.partition_by:
-                writer = writer.partitionBy(*self.partition_by)
-            writer.parquet(path)
-        drop_own_stage(self.content.sparkSession, self.path)
+            put_in_place(spark, self.path, path, self.partition_by)
+        drop_own_stage(spark, self.path)
         return WriteResult(self.table, self.rows, self.rows > 0)
 
 
@@ -140,8 +196,10 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, staging_pat
 
     Rows of other keys are kept as they are.  The merged content is staged
     and then written over the table; rerunning with the same updates
-    changes nothing.  Returns the number of rows in the merged table.
+    changes nothing, also after a run that was stopped at any point.  Returns
+    the number of rows in the merged table.
     """
+    finish_overwrite(spark, path)
     if required:
         staged_updates, stats = stage_with_profile(updates, f"{staging_path}/updates",
                                                    required)
@@ -154,8 +212,8 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, staging_pat
         merged = _without_keys(old, keys, key).unionByName(staged_updates)
     else:
         merged = staged_updates
-    result = stage(merged, f"{staging_path}/merged")
-    result.write.mode("overwrite").parquet(path)
+    stage(merged, f"{staging_path}/merged")
+    put_in_place(spark, f"{staging_path}/merged", path)
     drop_own_stage(spark, f"{staging_path}/updates")
     drop_own_stage(spark, f"{staging_path}/merged")
     return spark.read.parquet(path).count()
@@ -169,19 +227,21 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, path: str, staging
     that every touched partition receives rows), and every key must lie in a
     single partition (the partition columns are functions of the key).  The
     touched partitions are rebuilt from their old rows of other keys plus the
-    updates, staged, and written with dynamic partition overwrite.
+    updates, staged, and written with dynamic partition overwrite.  A rerun
+    after a stop at any point gives the same table.
     """
+    finish_overwrite(spark, path)
     staged_updates = stage(updates, f"{staging_path}/updates")
     if path_exists(spark, path):
         old = spark.read.schema(staged_updates.schema).parquet(path)
         touched = staged_updates.select(*partition_by).distinct()
         keys = staged_updates.select(*key).distinct()
         kept = _without_keys(old.join(touched, list(partition_by), "left_semi"), keys, key)
-        merged = stage(kept.unionByName(staged_updates), f"{staging_path}/merged")
+        source = f"{staging_path}/merged"
+        stage(kept.unionByName(staged_updates), source)
     else:
-        merged = staged_updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+        source = f"{staging_path}/updates"
+    put_in_place(spark, source, path, partition_by, "dynamic")
     drop_own_stage(spark, f"{staging_path}/updates")
-    if path_exists(spark, f"{staging_path}/merged"):
-        drop_own_stage(spark, f"{staging_path}/merged")
+    if source.endswith("/merged"):
+        drop_own_stage(spark, source)

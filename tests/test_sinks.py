@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from campaignlens import schemas
 from campaignlens.operators.validate import ValidationError
 from campaignlens.plans import export
+from campaignlens.sources import sinks
 from campaignlens.sources.tables import read_campaigns, read_events
 from helpers import bag
 
@@ -172,3 +174,39 @@ def test_report_refresh_tables_equal_the_reports(spark, scratch):
         direct = getattr(jobs, f"{name}_job")(spark, tables)
         assert bag(written.collect()) == bag(direct.collect()) and counts[name] == written.count()
     assert not path_exists(spark, f"{scratch}/r/_pairs")
+
+
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_merge_survives_a_stop_while_overwriting(spark, scratch, monkeypatch, partitioned):
+    table = f"{scratch}/table"
+
+    def merge(rows, run):
+        updates = spark.createDataFrame(rows, "id long, v string, part int")
+        if partitioned:
+            sinks.merge_partitions(spark, updates, table, f"{scratch}/{run}", ("id",), ("part",))
+        else:
+            sinks.merge_by_key(spark, updates, table, f"{scratch}/{run}", ("id",), "table")
+
+    def stored():
+        rows = spark.read.parquet(table).select("id", "v", "part").collect()
+        return sorted(tuple(r) for r in rows)
+
+    merge([(i, "old", i % 3) for i in range(9)], "first")
+    real = sinks._overwrite
+
+    def stopped(rows, path, partition_by, mode):
+        # What a crash leaves: old rows of the written partitions are gone, few new ones are there.
+        real(rows.withColumn("v", F.lit("lost")).dropDuplicates(["part"]), path, partition_by, mode)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks, "_overwrite", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        merge([(1, "new", 1)], "second")
+    assert len(stored()) < 9
+    monkeypatch.setattr(sinks, "_overwrite", real)
+    want = [(i, "new" if i == 1 else "old", i % 3) for i in range(9)]
+    merge([(1, "new", 1)], "second")
+    assert stored() == want
+    merge([(2, "new", 2)], "third")
+    assert stored() == [(i, "new" if i in (1, 2) else "old", i % 3) for i in range(9)]
+    assert not sinks.finish_overwrite(spark, table)
