@@ -58,3 +58,13 @@ def test_frequent_links_bounds(spark):
             assert link in got and abs(got[link] - rows) <= 0.0005 * n
         if rows < 0.0005 * n:
             assert link not in got
+
+
+def test_openers_hold_no_full_sketch_for_every_campaign(spark):
+    events = spark.createDataFrame([(7, 1, "opened"), (8, 1, "opened"), (7, 2, "delivered"), (None, 3, "opened")],
+                                   "contactId BIGINT, campaignId BIGINT, type STRING")
+    openers = approx.approx_campaign_openers(events)
+    assert {tuple(r) for r in openers.collect()} == {(1, 2.0), (3, 0.0)}
+    # A plain hash aggregate keeps a buffer of fixed size for each group until its task ends.
+    plan = openers._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
