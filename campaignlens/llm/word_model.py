@@ -20,11 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.llm import exchange
 from campaignlens.llm.texts import LOWER, in_chunks, mix, span_hashes, text_bytes, words
 from campaignlens.session import new_run_dir
+from campaignlens.sources.sinks import drop_own_stage
 
 #: Least share of the corpus that a word or a pair in the model has.  A language with a
 #: share s of all words keeps those with sqrt(s) times this share, so that small languages
@@ -35,6 +38,9 @@ PAIR_SHARE = 5e-7
 _FOLD = LOWER.copy()
 _FOLD[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
 _HALF = np.uint64(32)
+_LOWER_HALF = np.uint64(2**32 - 1)
+#: Pairs that one task adds up at a time.
+BUCKET_PAIRS = 2_000_000
 
 
 def _word_hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,20 +108,23 @@ class WordPairs:
         others = np.zeros(len(pairs), np.int64)
         others[found] = np.maximum(self.counts[place[found]] - own[found], 0)
         first = (pairs >> _HALF).astype(np.int64)
-        second = (pairs & np.uint64(2**32 - 1)).astype(np.int64)
+        second = (pairs & _LOWER_HALF).astype(np.int64)
         chance = ((others - self.discounts[np.minimum(others, 3)]) / self.followed[first]
                   + self.left[first] * self.alone[second])
         n = np.bincount(row, minlength=part.num_rows)
         return np.bincount(row, -np.log10(chance), part.num_rows) / np.maximum(n, 1), n
 
 
-def _counted(docs: DataFrame, keys_of, path: str) -> DataFrame:
-    """``key``, ``lang`` and ``n`` of what ``keys_of`` finds in all texts, stored at ``path``."""
+def _counted_words(docs: DataFrame, path: str) -> DataFrame:
+    """``key``, ``lang`` and ``n`` of every word in all texts, stored at ``path``.
+
+    A language's own hash stands for all its words here, and later for its rare ones.
+    """
     def run(batches):
         for part in in_chunks(batches):
-            keys, lang, weights = keys_of(part)
-            found, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            n = np.bincount(which, weights, len(found)).astype(np.int64)
+            hashes, lang, _ = _word_hashes(part)
+            keys, lang = np.concatenate([hashes, lang]), np.concatenate([lang, lang])
+            found, first, n = np.unique(keys, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), pa.array(lang[first].view(np.int64)), pa.array(n)],
                 names=["key", "lang", "n"])
@@ -125,10 +134,62 @@ def _counted(docs: DataFrame, keys_of, path: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _pack(codes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted numbers and their counts, as steps whose equal bytes lie together."""
+    steps = np.diff(codes, prepend=np.uint64(0))
+    return zstandard.compress(b"".join(x.view(np.uint8).reshape(-1, 8).T.tobytes()
+                                       for x in (steps, counts.astype(np.uint64))), 1)
+
+
+def _unpack(packed: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1)
+    steps, counts = (np.ascontiguousarray(x.T).view(np.uint64).reshape(-1) for x in planes)
+    return np.cumsum(steps, dtype=np.uint64), counts
+
+
+def _counted_pairs(docs: DataFrame, model, n_words: int, path: str) -> DataFrame:
+    """``key``, ``lang`` and ``n`` of every pair in all texts, stored at ``path``.
+
+    ``model`` is the broadcast of the known words and their languages.  Most pairs are
+    rare, so nearly all of them travel: a chunk of text sends its pairs as one packed
+    value for each bucket, in a third of the bytes that a row for each pair takes.
+    """
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                  n_words // BUCKET_PAIRS)
+
+    def send(batches):
+        known, _ = model.value
+        for part in in_chunks(batches):
+            keys, n = np.unique(_pairs(part, known)[0], return_counts=True)
+            bucket = exchange.by_bucket(mix(keys), buckets)
+            codes = (keys >> _HALF) * np.uint64(len(known)) + (keys & _LOWER_HALF)
+            order = np.argsort(bucket, kind="stable")
+            found, first = np.unique(bucket[order], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array([_pack(codes[own], n[own])
+                                            for own in np.split(order, first[1:])[:len(found)]],
+                                           pa.binary())], names=["bucket", "data"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        known, langs = model.value
+        codes, counts = (np.concatenate(x) for x in
+                         zip(*(_unpack(x.as_buffer()) for x in table.column("data"))))
+        found, which = np.unique(codes, return_inverse=True)
+        first, second = np.divmod(found, np.uint64(len(known)))
+        return pa.table({"key": ((first << _HALF) | second).view(np.int64),
+                         "lang": langs[first.astype(np.int64)].view(np.int64),
+                         "n": np.bincount(which, counts, len(found)).astype(np.int64)})
+
+    (docs.select("lang", "text").mapInArrow(send, "bucket long, data binary")
+     .groupBy("bucket").applyInArrow(add_up, "key long, lang long, n long").write.parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
 def _frequent(counts: DataFrame, totals: DataFrame, share: float) -> DataFrame:
     """The rows of ``counts`` that have at least the least share, and two occurrences."""
     every = F.lit(totals.agg(F.sum("total")).first()[0] or 0)
-    return counts.join(totals, "lang").filter(
+    # A row for each language; without the hint Spark begins to shuffle all counts for the join.
+    return counts.join(F.broadcast(totals), "lang").filter(
         F.col("n") >= F.greatest(F.lit(2.0), share * F.sqrt(F.col("total") * every)))
 
 
@@ -137,13 +198,7 @@ def fit(docs: DataFrame) -> WordPairs:
     spark = docs.sparkSession
     path = new_run_dir(spark, "word_model")
 
-    def each_word(part):
-        hashes, lang, _ = _word_hashes(part)
-        # A language's own hash stands for all its words here, and later for its rare ones.
-        return (np.concatenate([hashes, lang]), np.concatenate([lang, lang]),
-                np.ones(2 * len(lang)))
-
-    counts = _counted(docs, each_word, f"{path}/words")
+    counts = _counted_words(docs, f"{path}/words")
     totals = counts.filter("key = lang").select("lang", F.col("n").alias("total"))
     # At most sqrt(languages) / SHARE words, and a row for each language, reach the driver.
     table = (_frequent(counts.filter("key != lang"), totals, SHARE).select("key", "lang")
@@ -153,12 +208,8 @@ def fit(docs: DataFrame) -> WordPairs:
     known, word_lang = known[order], table["lang"].to_numpy(np.int64)[order]
     shared = spark.sparkContext.broadcast((known, word_lang.view(np.uint64)))
 
-    def each_pair(part):
-        words_known, langs = shared.value
-        pairs, _ = _pairs(part, words_known)
-        return pairs, langs[(pairs >> _HALF).astype(np.int64)], np.ones(len(pairs))
-
-    pairs = _counted(docs, each_pair, f"{path}/pairs")
+    n_words = totals.agg(F.sum("total")).first()[0] or 0
+    pairs = _counted_pairs(docs, shared, n_words, f"{path}/pairs")
     discounts = _discounts(*pairs.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first())
 
     def per_word(word, value) -> np.ndarray:
@@ -180,4 +231,6 @@ def fit(docs: DataFrame) -> WordPairs:
     # What the discount frees, or all where no pair was seen, goes evenly to a language's words.
     free = 1 - np.bincount(lang, before - taken)[lang] / total
     alone = (before - taken) / total + free / np.bincount(lang)[lang]
+    # The counts made above are in the model now, and would take up the shared folder.
+    drop_own_stage(spark, path)
     return WordPairs(known, seen, n, discounts, followed, 1 - used / followed, alone)

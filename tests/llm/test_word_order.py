@@ -4,6 +4,7 @@ import collections
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,22 @@ def test_word_surprise_equals_plain_model(spark, tmp_path):
         if own:
             want = -sum(k * math.log10(chance(p, k)) for p, k in own.items()) / sizes[i]
             assert got[i] == pytest.approx(want, rel=1e-6)
+
+
+def test_packed_pairs_come_back_whole():
+    codes = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64))
+    counts = np.arange(1, len(codes) + 1)
+    # Neighbouring pairs take little more than the bytes in which they differ.
+    near = np.arange(0, 5_000_000, 1000, dtype=np.uint64)
+    assert len(word_model._pack(near, np.ones(len(near), np.int64))) < 2 * len(near)
+    found, n = word_model._unpack(word_model._pack(codes, counts))
+    assert (found == codes).all() and (n == counts).all()
+
+
+def test_counts_are_not_shuffled_to_find_the_frequent_ones(spark, tmp_path):
+    spark.range(100).selectExpr("id AS key", "id % 3 AS lang", "id AS n").write.parquet(f"{tmp_path}/counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    frequent = word_model._frequent(counts, totals.hint("merge"), 0.0)
+    assert "SortMergeJoin" not in frequent._jdf.queryExecution().executedPlan().toString()
+    assert frequent.count() == 98
