@@ -12,8 +12,9 @@ that no other document holds.  Candidates are then compared exactly.  In a
 few rounds every document meets one member of its parts, which connects large
 groups without forming their pairs.  Documents that share a part but are not
 connected by then are compared pair by pair, unless the parts that each has
-ahead of the shared one already make them too different.  Only the rarest parts
-of a sketch are looked at, just enough that a similar pair must still meet in one.
+ahead of the shared one, or short fingerprints of both sets, already show that they
+are too different.  Only the rarest parts of a sketch are looked at, just enough that
+a similar pair must still meet in one.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ SPARSE = 1 << 16
 MISS = 1e-12
 #: Steps in which the rare parts of two sets are added up before they are compared.
 GRADES = 4
+#: Length of a set's fingerprint in 64-bit numbers.
+PRINT_WORDS = 16
+_PRINT = [f"print_{k}" for k in range(PRINT_WORDS)]
 
 
 def shingle_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +66,21 @@ def shingle_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(row[new], np.arange(part.num_rows + 1))
 
 
+def fingerprints(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set a row of bits, each telling whether an odd number of its shingles fell there.
+
+    A shingle that only one of two sets has changes one bit, so two fingerprints never
+    differ in more bits than the sets do in shingles.
+    """
+    width, n = 64 * PRINT_WORDS, len(bounds) - 1
+    place = np.repeat(np.arange(n) * width, np.diff(bounds))
+    place, times = np.unique(place + (mix(found ^ np.uint64(5)) % np.uint64(width)).astype(np.int64),
+                             return_counts=True)
+    bits = np.zeros(n * width, np.uint8)
+    bits[place] = times & 1
+    return np.packbits(bits).view(np.int64).reshape(n, PRINT_WORDS)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_number(docs).alias("row"),
                        F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -200,10 +219,13 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
             found, bounds = shingle_sets(part)
             sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("node"), pa.array(np.diff(bounds)), sets],
-                names=["node", "n", "set"])
+                [part.column("node"), pa.array(np.diff(bounds)), sets,
+                 *(pa.array(word) for word in fingerprints(found, bounds).T)],
+                names=["node", "n", "set", *_PRINT])
 
-    (chosen.select("node", "text").mapInArrow(to_sets, "node long, n long, set array<long>")
+    (chosen.select("node", "text")
+     .mapInArrow(to_sets, "node long, n long, set array<long>, "
+                 + ", ".join(f"{word} long" for word in _PRINT))
      .write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
 
@@ -224,7 +246,7 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
                      pa.array(np.repeat(sizes, sizes))],
                     names=["part", "node", "n", "low", "slack", "filled"])
 
-    held = sets.mapInArrow(
+    held = sets.select("node", "n", "set").mapInArrow(
         to_parts, "part long, node long, n long, low long, slack long, filled long")
     # Parts with the same members give the same comparisons; one of them stands for all.
     shared = (held.groupBy("part", "low").agg(
@@ -240,7 +262,7 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
         labelled = parts.withColumn("component", F.col("node")) if labels is None else (
             parts.join(labels, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-        pairs = _pivot_pairs(labelled, turn) if turn < ROUNDS else _open_pairs(labelled)
+        pairs = _pivot_pairs(labelled, turn) if turn < ROUNDS else _open_pairs(labelled, sets)
         similar(pairs, sets).write.parquet(f"{path}/links/turn={turn}")
         labels = components(spark.read.parquet(f"{path}/links").select("a", "b"))
     return labels
@@ -284,28 +306,33 @@ def _pivot_pairs(labelled: DataFrame, turn: int) -> DataFrame:
     return best.select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
 
 
-def _open_pairs(labelled: DataFrame) -> DataFrame:
+def _open_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs not connected yet that can be similar by the rarest part they share.
 
     What two sets have ahead of that part, the other one lacks.  Together this is
     at most a seventh of their sizes, so their ``excess`` adds up to nothing but
     slack.  Members of a part are joined by grades of it, so that only those
-    meet whose sum can be small enough.
+    meet whose sum can be small enough.  Their fingerprints may not differ in more
+    than a seventh of the sizes either.  In a large group of loose copies this
+    leaves out nearly all pairs that are not similar, before they become rows.
     """
     split = (labelled.groupBy("part").agg(F.min("component").alias("first"),
                                           F.max("component").alias("last"))
              .filter("first < last").select("part"))
     step = F.greatest(F.lit(1), F.floor(F.col("low") / GRADES))
     rows = (labelled.join(split, "part").withColumn("grade", F.floor(F.col("excess") / step))
-            .withColumn("most", F.floor(7 * F.col("slack") / step) - F.col("grade")))
+            .withColumn("most", F.floor(7 * F.col("slack") / step) - F.col("grade"))
+            .join(sets.select("node", *_PRINT), "node"))
     left, right = (rows.select("part", "slack", "grade", "most", *(
-        F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "excess", "grade")))
+        F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "excess", "grade", *_PRINT)))
         for side in "ab")
+    apart = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _PRINT)
     right = right.filter("grade <= most").withColumn("grade", F.explode(F.sequence("grade", "most")))
     return (left.drop("most", "slack").join(right, ["part", "grade"])
             .filter("component_a <> component_b and (grade_a > grade_b or node_a < node_b) "
                     "and excess_a + excess_b <= 7 * slack "
-                    "and 100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
+                    "and 100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b) "
+                    f"and 7 * ({apart}) <= n_a + n_b")
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
             .distinct())
 

@@ -12,6 +12,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,50 @@ def test_near_copies_with_a_passage_removed(spark, tmp_path):
     assert sorted((r.doc_id, r.component_id) for r in found.collect()) == expected
 
 
+def test_loose_copies_are_told_apart_before_they_are_compared(spark, tmp_path, monkeypatch):
+    """Many texts that share most words, but few of them enough: the pairs compared stay few."""
+    rng = random.Random(3)
+    base, texts, sets = [f"w{k}" for k in range(160)], [], []
+    for i in range(240):
+        words = list(base)
+        for k in rng.sample(range(4, 156), rng.choice([1, 4, 5, 6, 6])):
+            words[k] = f"other{i}x{k}"
+        texts.append(" ".join(words))
+        sets.append({tuple(words[k:k + 5]) for k in range(156)})
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 75 * len(x | y) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    compared, similar = [], near_text.similar
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return similar(pairs, sets)
+
+    monkeypatch.setattr(near_text, "similar", counted)
+    (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+     .write.parquet(str(tmp_path / "documents")))
+    found = near_text.group(spark.read.parquet(str(tmp_path / "documents"))).collect()
+    assert [r.component_id for r in sorted(found, key=lambda r: r.doc_id)] == group
+    assert len(set(group)) > 50
+    assert max(compared) <= 3 * len(texts)
+
+
+def test_fingerprints_differ_in_no_more_bits_than_the_sets_in_shingles():
+    rng = np.random.default_rng(2)
+    every = rng.integers(0, 1 << 63, 6000, dtype=np.uint64)
+    sets = [np.sort(every[rng.random(6000) < share]) for share in (0, .001, .02, .02, .5, .9, 1)]
+    sets.append(np.sort(np.append(sets[2], every[0] + np.uint64(1))))
+    bounds = np.cumsum([0, *map(len, sets)])
+    prints = near_text.fingerprints(np.concatenate(sets), bounds).view(np.uint64)
+    for a, x in zip(prints, sets):
+        for b, y in zip(prints, sets):
+            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(x, y))
+    assert np.bitwise_count(prints[2] ^ prints[-1]).sum() == 1
+
+
 def test_quality_counts(docs):
     expected = []
     for i, t in ROWS:
