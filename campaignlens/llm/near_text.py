@@ -264,7 +264,8 @@ def links(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
             .withColumn("component", F.coalesce("component", "node")))
         pairs = _pivot_pairs(labelled, turn) if turn < ROUNDS else _open_pairs(labelled, sets)
         similar(pairs, sets).write.parquet(f"{path}/links/turn={turn}")
-        labels = components(spark.read.parquet(f"{path}/links").select("a", "b"))
+        if not spark.read.parquet(f"{path}/links/turn={turn}").isEmpty():
+            labels = components(spark.read.parquet(f"{path}/links").select("a", "b"))
     return labels
 
 

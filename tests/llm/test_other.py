@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from campaignlens.llm import byte_bpe, lattice, url_filter
+from campaignlens.llm import byte_bpe, graph, lattice, url_filter
 from campaignlens.llm.graph import components
 from campaignlens.llm.suffixes import common_prefix, suffix_array
 from campaignlens.llm.token_files import pack, unpack
@@ -147,3 +147,21 @@ def test_components(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 99), (7, 7)]
     found = components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {**{k: 0 for k in range(41)}, 99: 99, 100: 99}
+
+
+def test_components_across_groups_of_links(spark, monkeypatch):
+    monkeypatch.setattr(graph, "GROUP_LINKS", 40)
+    links = [(k + 1, k) for k in range(100, 160)] + [(5, k) for k in range(200, 260)] + [(7, 7)]
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    expected = {k: 100 for k in range(100, 161)} | {k: 5 for k in [5, *range(200, 260)]}
+    assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
+
+
+def test_few_links_take_few_jobs(spark):
+    links = spark.createDataFrame([(k + 1, k) for k in range(50)], "a long, b long")
+    spark.sparkContext.setJobGroup("few links", "components of a short chain")
+    try:
+        assert components(links).count() == 51
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few links")) <= 8
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
