@@ -2,15 +2,17 @@
 
 A modified Kneser-Ney model of word pairs, counted by Spark over all documents.
 A word is a run of letters, digits and other signs without ASCII punctuation, in
-lower case, and belongs to the language of its document.  Words and pairs that
-are too rare to matter leave the model, by their share of all words: ``SHARE`` and
-``PAIR_SHARE`` bound its size however long the corpus is.  Rare words of a
-language count as one word; a rare pair gets the probability that its first word
-leaves for pairs not in the model, so probabilities still add up to one.
+lower case, and belongs to the language of its document.  All words and pairs that
+occur twice are in the model.  Words that occur once say nothing about other texts, and
+those of a language count as one word; a pair that occurs once gets the probability that
+its first word leaves for pairs not in the model, so probabilities still add up to one.
 
 The model is kept as sorted arrays of word hashes and pair numbers and looked up
-by binary search.  A text is always judged without its own pairs: what it alone
-says is as surprising as if it had never been counted.
+by binary search, so it is for a corpus of bounded size.  For longer ones
+:mod:`campaignlens.llm.word_exchange` gives the same numbers.
+
+A text is always judged without its own pairs: what it alone says is as surprising as if
+it had never been counted.
 """
 
 from __future__ import annotations
@@ -29,12 +31,6 @@ from campaignlens.llm.texts import LOWER, in_chunks, mix, span_hashes, text_byte
 from campaignlens.session import new_run_dir
 from campaignlens.sources.sinks import drop_own_stage
 
-#: Least share of the corpus that a word or a pair in the model has.  A language with a
-#: share s of all words keeps those with sqrt(s) times this share, so that small languages
-#: have a model too.  L languages then have at most sqrt(L) / SHARE words, and pairs alike.
-SHARE = 1e-6
-PAIR_SHARE = 5e-7
-
 _FOLD = LOWER.copy()
 _FOLD[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
 _HALF = np.uint64(32)
@@ -43,16 +39,21 @@ _LOWER_HALF = np.uint64(2**32 - 1)
 BUCKET_PAIRS = 2_000_000
 
 
+def _language_hashes(part: pa.RecordBatch) -> np.ndarray:
+    """The hash of every text's language."""
+    langs = part.column("lang").dictionary_encode()
+    names = np.array([zlib.crc32(name.encode()) for name in langs.dictionary.to_pylist()],
+                     dtype=np.uint64)
+    return mix(names + np.uint64(1))[langs.indices.to_numpy()]
+
+
 def _word_hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of every word, the hash of its language, and the row it lies in."""
     data, edges = text_bytes(part.column("text"))
     data = _FOLD[data]
     starts, ends, bounds = words(data, edges)
     row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-    langs = part.column("lang").dictionary_encode()
-    names = np.array([zlib.crc32(name.encode()) for name in langs.dictionary.to_pylist()],
-                     dtype=np.uint64)
-    lang = mix(names + np.uint64(1))[langs.indices.to_numpy()][row]
+    lang = _language_hashes(part)[row]
     return mix(span_hashes(data, starts, ends) + lang), lang, row
 
 
@@ -185,8 +186,8 @@ def _counted_pairs(docs: DataFrame, model, n_words: int, path: str) -> DataFrame
     return docs.sparkSession.read.parquet(path)
 
 
-def _frequent(counts: DataFrame, totals: DataFrame, share: float) -> DataFrame:
-    """The rows of ``counts`` that have at least the least share, and two occurrences."""
+def _frequent(counts: DataFrame, totals: DataFrame, share: float = 0.0) -> DataFrame:
+    """The rows of ``counts`` with two occurrences, and at least ``share`` if it is given."""
     every = F.lit(totals.agg(F.sum("total")).first()[0] or 0)
     # A row for each language; without the hint Spark begins to shuffle all counts for the join.
     return counts.join(F.broadcast(totals), "lang").filter(
@@ -194,14 +195,17 @@ def _frequent(counts: DataFrame, totals: DataFrame, share: float) -> DataFrame:
 
 
 def fit(docs: DataFrame) -> WordPairs:
-    """Count the model over all rows of ``docs`` (``lang`` and ``text``, neither null)."""
+    """Count the model over all rows of ``docs`` (``lang`` and ``text``, neither null).
+
+    The whole model reaches the driver, so ``docs`` must be of bounded size.
+    """
     spark = docs.sparkSession
     path = new_run_dir(spark, "word_model")
 
     counts = _counted_words(docs, f"{path}/words")
     totals = counts.filter("key = lang").select("lang", F.col("n").alias("total"))
-    # At most sqrt(languages) / SHARE words, and a row for each language, reach the driver.
-    table = (_frequent(counts.filter("key != lang"), totals, SHARE).select("key", "lang")
+    # At most half of the corpus's words, and a row for each language, reach the driver.
+    table = (_frequent(counts.filter("key != lang"), totals).select("key", "lang")
              .unionByName(totals.select(F.col("lang").alias("key"), "lang")).toArrow().to_pandas())
     known = table["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
@@ -221,7 +225,7 @@ def fit(docs: DataFrame) -> WordPairs:
 
     followed = np.maximum(per_word(F.shiftright("key", 32), F.sum("n")), 1)
     before = per_word(F.col("key").bitwiseAND(F.lit(2**32 - 1)), F.count("*"))
-    table = _frequent(pairs, totals, PAIR_SHARE).select("key", "n").toArrow().to_pandas().sort_values("key")
+    table = _frequent(pairs, totals).select("key", "n").toArrow().to_pandas().sort_values("key")
     seen, n = table["key"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
     used = np.bincount((seen >> _HALF).astype(np.int64), n - discounts[np.minimum(n, 3)], len(known))
 

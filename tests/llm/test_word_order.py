@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from campaignlens.llm import quality_rules, word_model
+from campaignlens.llm import quality_rules, word_exchange, word_model
 
 
 def _language(rng):
@@ -110,3 +110,51 @@ def test_counts_are_not_shuffled_to_find_the_frequent_ones(spark, tmp_path):
     frequent = word_model._frequent(counts, totals.hint("merge"), 0.0)
     assert "SortMergeJoin" not in frequent._jdf.queryExecution().executedPlan().toString()
     assert frequent.count() == 98
+
+
+def test_spread_model_says_the_same_as_a_whole_one(spark, tmp_path):
+    rng = random.Random(5)
+    _, write = _language(rng)
+    rows = [(i, rng.choice(["a", "b", None]), " ".join(write(rng.randint(1, 60)))) for i in range(300)]
+    rows += [(300, "a", ""), (301, "c", "alone"), (302, "c", None), (303, "d", "never seen elsewhere")]
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").write.parquet(f"{tmp_path}/docs")
+    texts = quality_rules._texts(spark.read.parquet(f"{tmp_path}/docs"))
+    part = texts.toArrow().combine_chunks().to_batches()[0]
+    want, sizes = word_model.fit(texts).surprise(part)
+    # Chunks of a few texts each, so that most words and pairs lie in several.
+    found = word_exchange.surprises(texts, 50_000, f"{tmp_path}/found", chunk_bytes=2000)
+    got = {r.row: r.word_surprise for r in found.collect()}
+    assert len(got) == len(rows)
+    for row, value, n in zip(part.column("row").to_pylist(), want, sizes):
+        assert got[row] == (pytest.approx(value, rel=1e-9) if n else None)
+
+
+def test_large_corpus_is_judged_like_a_small_one(spark, tmp_path, monkeypatch):
+    rng = random.Random(6)
+    _, write = _language(rng)
+    rows = [(i, "xx", " ".join(write(40) if i % 9 else rng.choices(write(9), k=40))) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    small = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
+    monkeypatch.setattr(quality_rules, "WHOLE_BYTES", 0)
+    large = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
+    assert {i: r.kept for i, r in small.items()} == {i: r.kept for i, r in large.items()}
+    assert all(large[i].word_surprise == pytest.approx(r.word_surprise) for i, r in small.items())
+
+
+def test_rare_language_has_a_spelling_model_of_its_own(spark, tmp_path, monkeypatch):
+    rng = random.Random(7)
+    _, write = _language(rng)
+    rows = [(i, "often", " ".join(write(30))) for i in range(400)]
+    rare = [(400 + i, "rare", " ".join(rng.choices(["kwyjz", "qxhv", "bgpf", "zzkw"], k=30)))
+            for i in range(3)]
+    for name, some in (("all", rows + rare), ("rare", rare)):
+        (spark.createDataFrame(some, "doc_id long, lang string, text string")
+         .write.parquet(f"{tmp_path}/{name}"))
+    alone = {r.doc_id: r.surprise for r in
+             quality_rules.judge(spark.read.parquet(f"{tmp_path}/rare")).collect()}
+    monkeypatch.setattr(quality_rules, "SLICE_BYTES", 300)
+    among = {r.doc_id: r.surprise for r in
+             quality_rules.judge(spark.read.parquet(f"{tmp_path}/all")).collect()}
+    assert len(among) == 403
+    assert {i: among[i] for i in alone} == pytest.approx(alone)
